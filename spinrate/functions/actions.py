@@ -15,7 +15,7 @@ WHITESPACE = " \t\n\r\f\x0b"
 def normalized_action(action: Column | str = "action") -> Column:
     """The action with surrounding white space removed and in lower case."""
     action = F.col(action) if isinstance(action, str) else action
-    return F.lower(F.trim(action, WHITESPACE))
+    return F.lower(F.trim(action, F.lit(WHITESPACE)))
 
 
 def is_counted_action(action: Column | str = "action") -> Column:

@@ -39,7 +39,7 @@ def attach_context(
     """
     ctx = context.select(*keys, *[F.col(src).alias(dst) for dst, src in columns.items()])
     kept = state if state_columns is None else state.select(*state_columns)
-    return kept.join(ctx, list(keys), "inner")
+    return kept.join(ctx, list(keys), "inner").select(*kept.columns, *columns.keys())
 
 
 def with_match_flag(changes: DataFrame, keys: Sequence[str], columns: Sequence[str], prefix: str) -> DataFrame:
