@@ -6,7 +6,7 @@ import pytest
 
 from conftest import AS_OF
 from oracle import check_against_sql
-from spinrate.jobs import daily, reference_sql
+from spinrate.jobs import daily, facts, reference_sql, reports
 
 DAILY_JOBS = [
     "stale_listener_rows", "stale_station_rows", "recent_daily_facts",
@@ -33,3 +33,32 @@ def test_daily_job_matches_reference_sql(spark, request, tables, name):
     tables_dir = request.getfixturevalue(tables)
     rows = check_against_sql(run(daily, name, spark, tables_dir), tables_dir, reference_sql(name, AS_OF))
     assert rows > 0
+
+
+FACT_JOBS = [
+    "build_listen_counts", "merge_listen_counts", "compact_listen_counts", "purge_expired_facts",
+    "validate_listen_counts", "orphan_listen_counts", "daily_active_listeners", "station_daily_totals",
+    "weekly_grain_check", "rebuild_track_totals", "rebuild_track_listener_totals",
+    "station_counters_from_facts", "load_listen_counts", "write_partitioned_facts", "dedup_listen_log",
+    "quarantine_listen_log", "late_event_report", "frozen_listener_rows", "seed_missing_listener_state",
+    "seed_missing_station_state",
+]
+
+REPORT_JOBS = [
+    "check_state_keys", "station_counter_audit", "week_month_consistency", "top_tracks_per_station",
+    "top_tracks_per_listener", "top_tracks_per_group", "score_histogram", "score_movers",
+]
+
+
+@pytest.mark.parametrize("name", FACT_JOBS)
+@pytest.mark.parametrize("tables", ["sf_dir", "odd_dir"])
+def test_fact_job_matches_reference_sql(spark, request, tables, name):
+    tables_dir = request.getfixturevalue(tables)
+    check_against_sql(run(facts, name, spark, tables_dir), tables_dir, reference_sql(name, AS_OF))
+
+
+@pytest.mark.parametrize("name", REPORT_JOBS)
+@pytest.mark.parametrize("tables", ["sf_dir", "odd_dir"])
+def test_report_job_matches_reference_sql(spark, request, tables, name):
+    tables_dir = request.getfixturevalue(tables)
+    check_against_sql(run(reports, name, spark, tables_dir), tables_dir, reference_sql(name, AS_OF))
