@@ -21,6 +21,7 @@ from spinrate.operators.keyed import require_unique
 from spinrate.operators.scoring import DEFAULT_WEIGHTS, EvidenceWeights
 from spinrate.plans.maintenance import StateTables, rollover_listeners, score_listeners, stations_after
 from spinrate.schema import LISTENER_KEY, STATION_KEY, TABLE_SCHEMAS, check_schema
+from spinrate.sources.jdbc import publish_jdbc, read_jdbc
 from spinrate.sources.snapshots import SnapshotStore
 
 LISTENERS = "listener_state"
@@ -129,3 +130,33 @@ def backfill(tables: StateTables, first: date, last: date, store: SnapshotStore,
                               tables.track_totals, tables.track_listener_totals)
         day += timedelta(days=1)
     return result
+
+
+# Split column for parallel reads of each table over JDBC.
+JDBC_SPLIT_COLUMNS = {
+    "listener_state": "user_id",
+    "station_track_state": "track_id",
+    "listen_counts": "user_id",
+    "track_totals": "track_id",
+    "track_listener_totals": "user_id",
+}
+
+
+def run_daily_jdbc(spark, conn, table_names: dict, as_of: date, store: SnapshotStore,
+                   num_partitions: int = 16, weights: EvidenceWeights = DEFAULT_WEIGHTS) -> RunResult:
+    """The daily run against tables held in a database.
+
+    ``table_names`` maps each of the five inputs to its database table. All
+    five are read in parallel ranges, the run is staged and published to
+    ``store`` as usual, and only then are both database state tables
+    replaced, together, from the staged snapshot.
+    """
+    frames = {
+        name: read_jdbc(spark, conn, table_names[name], JDBC_SPLIT_COLUMNS[name], num_partitions,
+                        schema=TABLE_SCHEMAS[name])
+        for name in JDBC_SPLIT_COLUMNS
+    }
+    result = run_daily(StateTables(**frames), as_of, store, weights)
+    publish_jdbc(spark, conn, {table_names[LISTENERS]: result.listeners, table_names[STATIONS]: result.stations},
+                 store.run_dir(as_of, result.run_id) + "/jdbc_stage")
+    return result

@@ -120,3 +120,25 @@ def test_trailing_counts_over_arriving_fact_rows(spark, scratch):
     assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
     plays = {r.user_id: (r.current_week_plays, r.current_month_plays) for r in got.collect()}
     assert plays == {1: (4, 8), 2: (0, 5), 3: (8, 8)}
+
+
+def test_live_maintenance_equals_a_run_over_all_facts(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from spinrate.plans.maintenance import StateTables, daily_maintenance
+    from spinrate.streaming.maintenance import stream_daily_maintenance
+    from test_golden import AS_OF as GOLDEN_DAY, golden_tables
+
+    tables = golden_tables(spark)
+    late = F.col("startdate") >= F.lit(GOLDEN_DAY - timedelta(days=1))
+    base = StateTables(tables.listener_state, tables.station_track_state, tables.listen_counts.filter(~late),
+                       tables.track_totals, tables.track_listener_totals)
+    folder = f"{scratch}/facts"
+    # two arrivals: yesterday's rows, then today's and later ones
+    for day in (F.col("startdate") == F.lit(GOLDEN_DAY - timedelta(days=1)),
+                F.col("startdate") >= F.lit(GOLDEN_DAY)):
+        tables.listen_counts.filter(day).coalesce(1).write.mode("append").parquet(folder)
+    live = stream_daily_maintenance(spark, base, folder, GOLDEN_DAY, f"{scratch}/live", files_per_batch=1)
+    listeners, stations = daily_maintenance(tables, GOLDEN_DAY)
+    assert sorted(live.listeners.collect()) == sorted(listeners.collect())
+    assert sorted(live.stations.collect()) == sorted(stations.collect())
