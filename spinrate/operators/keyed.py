@@ -118,11 +118,22 @@ class DuplicateKeys(ValueError):
 
 def require_unique(df: DataFrame, keys: Sequence[str], table: str) -> None:
     """Fail when ``df`` holds a key twice. Reads only the key columns; one shuffle."""
-    dup = duplicate_keys(df, keys).limit(1).collect()
-    if dup:
-        row = dup[0]
-        shown = ", ".join(f"{k}={row[k]}" for k in keys)
-        raise DuplicateKeys(f"{table}: key ({shown}) occurs {row['copies']} times")
+    require_unique_all([(df, keys, table)])
+
+
+def require_unique_all(tables: Sequence[tuple[DataFrame, Sequence[str], str]]) -> None:
+    """Check several tables for repeated keys in one job; at most one row per table reaches the driver."""
+    found = None
+    for df, keys, table in tables:
+        dup = duplicate_keys(df, keys).limit(1).select(
+            F.lit(table).alias("table"),
+            F.concat_ws(", ", *[F.concat(F.lit(f"{k}="), F.col(k).cast("string")) for k in keys]).alias("key"),
+            "copies")
+        found = dup if found is None else found.unionByName(dup)
+    rows = found.collect() if found is not None else []
+    if rows:
+        row = rows[0]
+        raise DuplicateKeys(f"{row['table']}: key ({row['key']}) occurs {row['copies']} times")
 
 
 def rows_differ(left_cols: Sequence[str], right_prefix: str) -> Column:

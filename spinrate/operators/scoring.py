@@ -148,6 +148,9 @@ def rescore(
     """
     joined = state.join(context_side(context, spec, flag=True), list(spec.context_keys), "left")
     pos, neg = evidence_columns(spec, weights)
+    # Evidence in its own projection, so the bound reads each side once.
+    joined = joined.withColumns({"__pos": pos, "__neg": neg})
+    pos, neg = F.col("__pos"), F.col("__neg")
     score = scorer(pos, neg) if scorer else wilson_lower_bound(pos, neg, weights.z)
     keep = F.col(SCORE) if unmatched is None else unmatched
     new_score = F.when(F.col(MATCHED).isNotNull(), score).otherwise(keep).cast("double")

@@ -17,7 +17,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from spinrate.operators.keyed import require_unique
+from spinrate.operators.keyed import require_unique_all
 from spinrate.operators.scoring import DEFAULT_WEIGHTS, EvidenceWeights
 from spinrate.plans.maintenance import StateTables, rollover_listeners, score_listeners, stations_after
 from spinrate.schema import LISTENER_KEY, STATION_KEY, TABLE_SCHEMAS, check_schema
@@ -42,8 +42,8 @@ def check_inputs(tables: StateTables, check_keys: bool = True) -> None:
     for name in ("listener_state", "station_track_state", "listen_counts", "track_totals", "track_listener_totals"):
         check_schema(getattr(tables, name), TABLE_SCHEMAS[name], name)
     if check_keys:
-        require_unique(tables.listener_state, LISTENER_KEY, LISTENERS)
-        require_unique(tables.station_track_state, STATION_KEY, STATIONS)
+        require_unique_all([(tables.listener_state, LISTENER_KEY, LISTENERS),
+                            (tables.station_track_state, STATION_KEY, STATIONS)])
 
 
 def _stage_listeners(store: SnapshotStore, tables: StateTables, as_of: date, run_id: str,
