@@ -48,23 +48,47 @@ def with_match_flag(changes: DataFrame, keys: Sequence[str], columns: Sequence[s
     )
 
 
+def _join_on_subset(target: DataFrame, changes: DataFrame, keys: Sequence[str], join_keys: Sequence[str],
+                    key_prefix: str) -> DataFrame:
+    """Left join on all ``keys``, hashed on ``join_keys`` only.
+
+    The other keys are compared in a residual condition (``least == greatest``
+    is equality, but not a join key), so the join's output stays partitioned
+    by ``join_keys`` and a following join on them needs no new shuffle.
+    """
+    renamed = changes.select(*[F.col(c).alias(key_prefix + c) if c in keys else F.col(c) for c in changes.columns])
+    cond = None
+    for k in keys:
+        left, right = F.col(k), F.col(key_prefix + k)
+        part = (left == right) if k in join_keys else (F.least(left, right) == F.greatest(left, right))
+        cond = part if cond is None else cond & part
+    return target.join(renamed, cond, "left")
+
+
 def update_matched(
     target: DataFrame,
     changes: DataFrame,
     keys: Sequence[str],
     columns: Sequence[str] | None = None,
     where: Column | None = None,
+    join_keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """``UPDATE target SET columns = changes.columns FROM changes`` on equal keys.
 
     Matched rows (that also satisfy ``where``, evaluated on the target row)
     take the change row's values, NULLs included; other rows and columns stay.
     Nothing is inserted or deleted. ``changes`` must have unique keys.
+    ``join_keys``, a subset of ``keys``, picks the columns the join is hashed
+    on, to share one shuffle of ``target`` with a later join on those columns.
     """
     if columns is None:
         columns = [c for c in changes.columns if c not in keys and c in target.columns]
     prefix = "__new_"
-    joined = target.join(with_match_flag(changes, keys, columns, prefix), list(keys), "left")
+    flagged = with_match_flag(changes, keys, columns, prefix)
+    if join_keys is None or set(join_keys) == set(keys):
+        joined = target.join(flagged, list(keys), "left")
+    else:
+        joined = _join_on_subset(target, flagged, keys, join_keys, "__key_")
     hit = F.col(MATCHED).isNotNull()
     if where is not None:
         hit = hit & F.coalesce(where, F.lit(False))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from spinrate.operators.keyed import require_unique_all
 from spinrate.operators.scoring import DEFAULT_WEIGHTS, EvidenceWeights
-from spinrate.plans.maintenance import StateTables, rollover_listeners, score_listeners, stations_after
+from spinrate.plans.maintenance import StateTables, rolled_and_scored_listeners, stations_after
 from spinrate.schema import LISTENER_KEY, STATION_KEY, TABLE_SCHEMAS, check_schema
 from spinrate.sources.jdbc import publish_jdbc, read_jdbc
 from spinrate.sources.snapshots import SnapshotStore
@@ -48,8 +48,7 @@ def check_inputs(tables: StateTables, check_keys: bool = True) -> None:
 
 def _stage_listeners(store: SnapshotStore, tables: StateTables, as_of: date, run_id: str,
                      weights: EvidenceWeights) -> None:
-    rolled = rollover_listeners(tables.listener_state, tables.listen_counts, as_of)
-    store.stage(score_listeners(rolled, tables.track_listener_totals, weights), as_of, run_id, LISTENERS)
+    store.stage(rolled_and_scored_listeners(tables, as_of, weights), as_of, run_id, LISTENERS)
 
 
 def _stage_stations(store: SnapshotStore, tables: StateTables, as_of: date, run_id: str,
