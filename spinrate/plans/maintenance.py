@@ -77,15 +77,12 @@ def listener_rollover_values(listen_counts: DataFrame, as_of: date) -> DataFrame
     return listener_fact_sums(listen_counts, as_of)
 
 
-def rollover_listeners(listener_state: DataFrame, listen_counts: DataFrame, as_of: date,
-                       join_keys=None) -> DataFrame:
+def rollover_listeners(listener_state: DataFrame, listen_counts: DataFrame, as_of: date) -> DataFrame:
     """Roll stale listener rows that have a recent daily fact forward to ``as_of``.
 
     Rolled rows get the run date, zero day counters and trailing week and
     month sums; all other rows keep every value. Facts are aggregated before
     the join, so each listener row meets at most one aggregate row.
-    ``join_keys`` (see :func:`update_matched`) lets the join share its
-    shuffle with the scoring join that follows.
     """
     sums = listener_rollover_values(listen_counts, as_of)
     changes = sums.select(
@@ -96,7 +93,7 @@ def rollover_listeners(listener_state: DataFrame, listen_counts: DataFrame, as_o
     )
     return update_matched(
         listener_state, changes, LISTENER_KEY,
-        [STATE_DATE] + LISTENER_DAY + LISTENER_ROLLED, where=is_stale(as_of), join_keys=join_keys,
+        [STATE_DATE] + LISTENER_DAY + LISTENER_ROLLED, where=is_stale(as_of),
     )
 
 
@@ -144,7 +141,7 @@ def daily_maintenance(tables: StateTables, as_of: date, weights: EvidenceWeights
     written snapshot instead of recomputing the rollover.
     """
     rolled = rollover_listeners(tables.listener_state, tables.listen_counts, as_of)
-    listeners = rolled_and_scored_listeners(tables, as_of, weights, scorer)
+    listeners = score_listeners(rolled, tables.track_listener_totals, weights, scorer)
     stations = stations_after(tables, rolled, as_of, weights, scorer)
     return listeners, stations
 
@@ -153,11 +150,13 @@ def rolled_and_scored_listeners(tables: StateTables, as_of: date, weights: Evide
                                 scorer=None) -> DataFrame:
     """The new listener table: rollover, then scoring.
 
-    Both joins are hashed on (group, track, user), the scoring key, so the
-    listener table is shuffled once for the two of them.
+    Each join is on its full key. Hashing both on (group, track, user) would
+    save one shuffle of the listener table, but would compare every pair of
+    rows sharing a (group, track, user) across stations, which a listener on
+    very many stations would make quadratic; the scoring join instead leaves
+    such a hot key to AQE's skew handling, which splits it.
     """
-    rolled = rollover_listeners(tables.listener_state, tables.listen_counts, as_of,
-                                join_keys=LISTENER_EVIDENCE.context_keys)
+    rolled = rollover_listeners(tables.listener_state, tables.listen_counts, as_of)
     return score_listeners(rolled, tables.track_listener_totals, weights, scorer)
 
 
