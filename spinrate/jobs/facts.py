@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spinrate.jobs import job_dir, load, run_date, table_path
 from spinrate.operators import audit, events, facts
@@ -17,6 +19,21 @@ from spinrate.sources.parquet import (
 )
 
 
+def _write_split(spark: SparkSession, clean: DataFrame, quarantined: DataFrame, job: str) -> DataFrame:
+    """Write clean and quarantined rows in one pass, as two partitions of one folder.
+
+    Both sides come from the same judged rows; writing them in one query
+    lets Spark compute those rows once. Returns the quarantined rows.
+    """
+    root = job_dir(spark, job)
+    both = (clean.withColumn("reason", F.lit(None).cast("string")).withColumn("outcome", F.lit("clean"))
+            .unionByName(quarantined.withColumn("outcome", F.lit("quarantined"))))
+    both.write.partitionBy("outcome").mode("errorifexists").parquet(root)
+    schema = T.StructType(quarantined.schema.fields + [T.StructField("outcome", T.StringType(), True)])
+    return (spark.read.schema(schema).parquet(root).filter(F.col("outcome") == "quarantined")
+            .drop("outcome"))
+
+
 def _written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     path = job_dir(spark, job)
     df.write.mode("errorifexists").parquet(path)
@@ -50,10 +67,7 @@ def purge_expired_facts(spark: SparkSession, tables_dir: str, as_of: date | None
 def validate_listen_counts(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
     """Quarantined fact rows with their reason; clean rows go to their own table."""
     clean, quarantined = facts.validate_listen_counts(load(spark, tables_dir, "listen_counts"), run_date(as_of))
-    root = job_dir(spark, "validate_listen_counts")
-    clean.write.mode("errorifexists").parquet(f"{root}/clean")
-    quarantined.write.mode("errorifexists").parquet(f"{root}/quarantined")
-    return spark.read.parquet(f"{root}/quarantined")
+    return _write_split(spark, clean, quarantined, "validate_listen_counts")
 
 
 def orphan_listen_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,10 +129,7 @@ def dedup_listen_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_listen_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined event occurrences with a reason; clean events go to their own table."""
     clean, quarantined = events.quarantine_listen_log(load(spark, tables_dir, "listen_log"))
-    root = job_dir(spark, "quarantine_listen_log")
-    clean.write.mode("errorifexists").parquet(f"{root}/clean")
-    quarantined.write.mode("errorifexists").parquet(f"{root}/quarantined")
-    return spark.read.parquet(f"{root}/quarantined")
+    return _write_split(spark, clean, quarantined, "quarantine_listen_log")
 
 
 def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
