@@ -235,3 +235,17 @@ def backfill_daily_runs(spark: SparkSession, tables_dir: str, first: date | None
     first = first or last - timedelta(days=6)
     store = SnapshotStore(spark, store_root or job_dir(spark, "backfill"))
     return runner.backfill(state_tables(spark, tables_dir), first, last, store).listeners
+
+
+def write_state_snapshot(spark: SparkSession, tables_dir: str, as_of: date | None = None,
+                         store_root: str | None = None) -> DataFrame:
+    """Both new state tables as Parquet snapshots under a new folder for the run date.
+
+    Publishing a run of a date that already has a snapshot replaces it as a
+    whole; earlier folders are left as they are. Returns the published
+    listener snapshot, read back.
+    """
+    as_of = run_date(as_of)
+    store = SnapshotStore(spark, store_root or job_dir(spark, "snapshots"))
+    runner.run_daily(state_tables(spark, tables_dir), as_of, store)
+    return store.read("listener_state", as_of)

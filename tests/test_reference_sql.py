@@ -17,7 +17,7 @@ DAILY_JOBS = [
     "score_stations", "score_listeners", "score_stations_custom_weights", "score_listeners_custom_weights",
     "daily_maintenance_listeners", "daily_maintenance_stations", "state_change_set",
     "refresh_stale_listeners", "refresh_stale_stations", "apply_listener_changes",
-    "apply_station_changes", "daily_run_summary",
+    "apply_station_changes", "daily_run_summary", "write_state_snapshot",
 ]
 
 

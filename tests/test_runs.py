@@ -108,3 +108,22 @@ def test_backfill_resumes_after_a_stop(spark, tables, scratch):
     assert store.published_run(AS_OF - timedelta(days=1)) == done
     reference = runner.backfill(tables, AS_OF - timedelta(days=1), AS_OF, SnapshotStore(spark, scratch + "/ref"))
     assert rows(result.listeners) == rows(reference.listeners)
+
+
+def test_snapshot_of_a_date_is_replaced_as_a_whole(spark, tiny_dir, expected, scratch):
+    from spinrate.jobs.daily import write_state_snapshot
+
+    first = write_state_snapshot(spark, tiny_dir, AS_OF, store_root=scratch)
+    store = SnapshotStore(spark, scratch)
+    first_run = store.published_run(AS_OF)
+    again = write_state_snapshot(spark, tiny_dir, AS_OF, store_root=scratch)
+    assert store.published_run(AS_OF) != first_run
+    assert rows(again) == rows(first) == expected[0]
+    assert store.is_complete(AS_OF, first_run, runner.LISTENERS)
+
+
+def test_command_line_daily_run(spark, tiny_dir, expected, scratch):
+    from spinrate.__main__ import main
+
+    main(["daily", "--tables", tiny_dir, "--state", scratch, "--as-of", AS_OF.isoformat()])
+    assert rows(SnapshotStore(spark, scratch).read("station_track_state", AS_OF)) == expected[1]
