@@ -46,9 +46,14 @@ def build_listen_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_listen_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fact table with freshly built day rows upserted by bucket, written in one step."""
-    merged = facts.merge_listen_counts(load(spark, tables_dir, "listen_counts"),
-                                       events.build_listen_counts(load(spark, tables_dir, "listen_log")))
+    """The fact table with freshly built day rows upserted by bucket, written in one step.
+
+    The new rows are staged first, so building them from the feed happens
+    once although the merge reads them twice (for their date range and rows).
+    """
+    new_rows = _written(spark, events.build_listen_counts(load(spark, tables_dir, "listen_log")),
+                        "merge_listen_counts_new")
+    merged = facts.merge_listen_counts(load(spark, tables_dir, "listen_counts"), new_rows)
     return _written(spark, merged, "merge_listen_counts")
 
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spinrate.schema import LISTEN_COUNTS_SCHEMA, TABLE_SCHEMAS, check_schema
+from spinrate.schema import LISTEN_COUNTS_SCHEMA, LISTENER_KEY, TABLE_SCHEMAS, check_schema
 
 FACT_PARTITIONS = ("date_type", "startdate")
 
@@ -37,14 +38,22 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
-def write_partitioned_facts(df: DataFrame, path: str, replace_partitions: bool = False) -> str:
+def write_partitioned_facts(df: DataFrame, path: str, replace_partitions: bool = False,
+                            files_per_day: int = 8) -> str:
     """Store facts partitioned by grain and start date.
 
+    Rows are first hashed on (grain, date, listener-key bucket), so each day
+    is written by ``files_per_day`` tasks as that many files, whatever the
+    size of the day, instead of every task writing a small file for every
+    day it holds.
+
     With ``replace_partitions`` only the (date_type, startdate) partitions
     present in ``df`` are replaced (dynamic partition overwrite); all other
     partitions stay untouched. Otherwise the folder must be new or is added to.
     """
-    writer = df.write.partitionBy(*FACT_PARTITIONS)
+    bucket = F.pmod(F.xxhash64(*LISTENER_KEY), F.lit(files_per_day))
+    spread = df.repartition(*FACT_PARTITIONS, bucket)
+    writer = spread.write.partitionBy(*FACT_PARTITIONS)
     if replace_partitions:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
