@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 from spinrate.functions.dates import age_days_at_most
 from spinrate.schema import (
     DAILY_GRAIN,
-    FACT_MEASURES,
     HORIZONS,
     LISTENER_KEY,
     LOOKBACK_DAYS,
-    METRICS,
     METRIC_SOURCE,
     STATE_DATE,
     counter,
@@ -117,8 +115,6 @@ def listener_fact_sums(facts: DataFrame, as_of: date, keys: Sequence[str] = LIST
 
 
 __all__ = [
-    "FACT_MEASURES",
-    "METRICS",
     "active_count_columns",
     "active_counts",
     "fill_zero",

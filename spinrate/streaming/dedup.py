@@ -53,7 +53,7 @@ def first_copy_stream(feed: DataFrame, memory: timedelta = timedelta(days=3),
 
 
 def stream_dedup_listen_log(spark: SparkSession, feed_dir: str, paths: StreamPaths,
-                            files_per_batch: int | None = None) -> DataFrame:
-    run_to_end(first_copy_stream(read_feed(spark, feed_dir, files_per_batch=files_per_batch)), paths,
-               output_mode="append")
+                            files_per_batch: int | None = None, state_partitions: int | None = None) -> DataFrame:
+    feed = read_feed(spark, feed_dir, files_per_batch=files_per_batch, state_partitions=state_partitions)
+    run_to_end(first_copy_stream(feed), paths, output_mode="append")
     return latest_rows(spark, paths.sink, ["event_id"], LOG_COLUMNS)

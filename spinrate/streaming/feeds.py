@@ -66,9 +66,24 @@ class StreamPaths:
         return cls(f"{root}/checkpoint", f"{root}/sink")
 
 
-def read_feed(spark: SparkSession, folder: str, schema=LISTEN_LOG_SCHEMA, files_per_batch: int | None = None) -> DataFrame:
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """The session a stream is built in.
+
+    A stream keeps as many state partitions as shuffle partitions at its
+    first run, for good. ``state_partitions`` sets that number in a child
+    session, leaving the caller's session settings alone.
+    """
+    if not state_partitions:
+        return spark
+    child = spark.newSession()
+    child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return child
+
+
+def read_feed(spark: SparkSession, folder: str, schema=LISTEN_LOG_SCHEMA, files_per_batch: int | None = None,
+              state_partitions: int | None = None) -> DataFrame:
     """A folder of Parquet files as a stream, oldest files first."""
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    reader = stream_session(spark, state_partitions).readStream.schema(schema).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -158,8 +173,10 @@ def listen_counts_stream(feed: DataFrame, lateness_days: int = ON_TIME_DAYS) ->
 
 
 def stream_listen_counts(spark: SparkSession, feed_dir: str, paths: StreamPaths,
-                         lateness_days: int = ON_TIME_DAYS, files_per_batch: int | None = None) -> DataFrame:
-    run_to_end(listen_counts_stream(read_feed(spark, feed_dir, files_per_batch=files_per_batch), lateness_days), paths)
+                         lateness_days: int = ON_TIME_DAYS, files_per_batch: int | None = None,
+                         state_partitions: int | None = None) -> DataFrame:
+    feed = read_feed(spark, feed_dir, files_per_batch=files_per_batch, state_partitions=state_partitions)
+    run_to_end(listen_counts_stream(feed, lateness_days), paths)
     return summed_rows(spark, paths.sink, list(LISTENER_KEY) + ["date_type", "startdate"], FACT_MEASURES,
                        FACT_COLUMNS)
 
@@ -178,8 +195,10 @@ def hourly_plays_stream(feed: DataFrame, lateness_hours: int = 6) -> DataFrame:
 
 
 def stream_hourly_station_plays(spark: SparkSession, feed_dir: str, paths: StreamPaths,
-                                lateness_hours: int = 6, files_per_batch: int | None = None) -> DataFrame:
-    run_to_end(hourly_plays_stream(read_feed(spark, feed_dir, files_per_batch=files_per_batch), lateness_hours), paths)
+                                lateness_hours: int = 6, files_per_batch: int | None = None,
+                                state_partitions: int | None = None) -> DataFrame:
+    feed = read_feed(spark, feed_dir, files_per_batch=files_per_batch, state_partitions=state_partitions)
+    run_to_end(hourly_plays_stream(feed, lateness_hours), paths)
     keys = ["group_id", "station_id", "window_start"]
     return summed_rows(spark, paths.sink, keys, ["plays"], keys + ["plays"])
 
@@ -199,9 +218,10 @@ def live_day_counters_stream(feed: DataFrame, as_of: date, lateness_days: int =
 
 
 def live_day_counters(spark: SparkSession, feed_dir: str, paths: StreamPaths, as_of: date,
-                      lateness_days: int = ON_TIME_DAYS, files_per_batch: int | None = None) -> DataFrame:
-    run_to_end(live_day_counters_stream(read_feed(spark, feed_dir, files_per_batch=files_per_batch), as_of,
-                                        lateness_days), paths)
+                      lateness_days: int = ON_TIME_DAYS, files_per_batch: int | None = None,
+                      state_partitions: int | None = None) -> DataFrame:
+    feed = read_feed(spark, feed_dir, files_per_batch=files_per_batch, state_partitions=state_partitions)
+    run_to_end(live_day_counters_stream(feed, as_of, lateness_days), paths)
     return summed_rows(spark, paths.sink, LISTENER_KEY, DAY_COUNTERS, list(LISTENER_KEY) + DAY_COUNTERS)
 
 
@@ -216,7 +236,8 @@ def trailing_counts_stream(facts: DataFrame, as_of: date) -> DataFrame:
 
 
 def stream_listener_trailing_counts(spark: SparkSession, facts_dir: str, paths: StreamPaths, as_of: date,
-                                    files_per_batch: int | None = None) -> DataFrame:
-    stream = read_feed(spark, facts_dir, LISTEN_COUNTS_SCHEMA, files_per_batch)
+                                    files_per_batch: int | None = None,
+                                    state_partitions: int | None = None) -> DataFrame:
+    stream = read_feed(spark, facts_dir, LISTEN_COUNTS_SCHEMA, files_per_batch, state_partitions)
     run_to_end(trailing_counts_stream(stream, as_of), paths)
     return latest_rows(spark, paths.sink, list(LISTENER_KEY), TRAILING_COLUMNS)

@@ -111,13 +111,14 @@ class LiveMaintenance:
 
 def stream_daily_maintenance(spark: SparkSession, tables: StateTables, facts_feed: str, as_of: date,
                              root: str, files_per_batch: int | None = None,
-                             weights: EvidenceWeights = DEFAULT_WEIGHTS) -> LiveTables:
+                             weights: EvidenceWeights = DEFAULT_WEIGHTS,
+                             state_partitions: int | None = None) -> LiveTables:
     """Keep the run date's listener and station tables current as fact files arrive.
 
     Runs until the files present now are processed and returns the current tables.
     """
     live = LiveMaintenance(spark, tables, as_of, root, weights)
-    feed = read_feed(spark, facts_feed, LISTEN_COUNTS_SCHEMA, files_per_batch)
+    feed = read_feed(spark, facts_feed, LISTEN_COUNTS_SCHEMA, files_per_batch, state_partitions)
     query = (feed.writeStream.foreachBatch(live.apply_batch)
              .option("checkpointLocation", f"{live.root}/checkpoint")
              .trigger(availableNow=True).start())
