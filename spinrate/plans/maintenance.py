@@ -18,7 +18,7 @@ Plan shape per run (four joins, two fact-side aggregations):
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -131,15 +131,22 @@ def score_stations(station_state: DataFrame, track_totals: DataFrame,
     return rescore(station_state, track_totals, STATION_EVIDENCE, weights, scorer)
 
 
-def daily_maintenance(tables: StateTables, as_of: date, weights: EvidenceWeights = DEFAULT_WEIGHTS,
+def today_utc() -> date:
+    return datetime.now(timezone.utc).date()
+
+
+def daily_maintenance(tables: StateTables, as_of: date | None = None, weights: EvidenceWeights = DEFAULT_WEIGHTS,
                       scorer=None) -> tuple[DataFrame, DataFrame]:
     """The whole run as two lazy plans: (new listener table, new station table).
 
+    ``as_of`` defaults to today's UTC date.
+
     Stations roll up from the rolled listener rows. Scoring changes only the
     score, so rolling stations up from the scored listener table gives the
     same counters; the runner uses that to read listener rows once from the
     written snapshot instead of recomputing the rollover.
     """
+    as_of = as_of or today_utc()
     rolled = rollover_listeners(tables.listener_state, tables.listen_counts, as_of)
     listeners = score_listeners(rolled, tables.track_listener_totals, weights, scorer)
     stations = stations_after(tables, rolled, as_of, weights, scorer)
@@ -191,9 +198,13 @@ def refresh_stale_stations(station_state: DataFrame, refreshed_listeners: DataFr
     return fill_zero(scored, [SCORE])
 
 
-def refresh_stale(tables: StateTables, as_of: date,
+def refresh_stale(tables: StateTables, as_of: date | None = None,
                   weights: EvidenceWeights = DEFAULT_WEIGHTS) -> tuple[DataFrame, DataFrame]:
-    """Both change sets: (stale listener rows, stale station rows), refreshed."""
+    """Both change sets: (stale listener rows, stale station rows), refreshed.
+
+    ``as_of`` defaults to today's UTC date.
+    """
+    as_of = as_of or today_utc()
     listeners = refresh_stale_listeners(tables.listener_state, tables.listen_counts,
                                         tables.track_listener_totals, as_of, weights)
     stations = refresh_stale_stations(tables.station_track_state, listeners, tables.track_totals, as_of, weights)

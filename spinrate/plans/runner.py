@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame
 
 from spinrate.operators.keyed import require_unique_all
 from spinrate.operators.scoring import DEFAULT_WEIGHTS, EvidenceWeights
-from spinrate.plans.maintenance import StateTables, rolled_and_scored_listeners, stations_after
+from spinrate.plans.maintenance import (
+    StateTables,
+    rolled_and_scored_listeners,
+    rollover_listeners,
+    rollover_stations,
+    score_listeners,
+    score_stations,
+    stations_after,
+)
 from spinrate.schema import LISTENER_KEY, STATION_KEY, TABLE_SCHEMAS, check_schema
 from spinrate.sources.jdbc import publish_jdbc, read_jdbc
 from spinrate.sources.snapshots import SnapshotStore
@@ -35,6 +43,7 @@ class RunResult:
     run_id: str
     listeners: DataFrame
     stations: DataFrame
+    failed_steps: tuple = ()
 
 
 def check_inputs(tables: StateTables, check_keys: bool = True) -> None:
@@ -61,17 +70,58 @@ def _stage_stations(store: SnapshotStore, tables: StateTables, as_of: date, run_
 
 def run_daily(tables: StateTables, as_of: date, store: SnapshotStore,
               weights: EvidenceWeights = DEFAULT_WEIGHTS, check: bool = True,
-              run_id: str | None = None) -> RunResult:
-    """One daily run: check, stage listeners, stage stations, publish both."""
+              run_id: str | None = None, on_error: str = "raise") -> RunResult:
+    """One daily run: check, stage listeners, stage stations, publish both.
+
+    With ``on_error="raise"`` (the default) any failure fails the run and
+    nothing is published. With ``on_error="continue"`` each of the four
+    steps is written on its own; a step that fails leaves its table as it
+    was before that step, later steps still run on what the earlier steps
+    left, both tables are published and the failed steps are returned.
+    """
+    if on_error not in ("raise", "continue"):
+        raise ValueError("on_error must be 'raise' or 'continue'")
     if check:
         check_inputs(tables)
     run_id = run_id or store.new_run_id()
+    if on_error == "continue":
+        return _run_step_by_step(tables, as_of, store, weights, run_id)
     _stage_listeners(store, tables, as_of, run_id, weights)
     _stage_stations(store, tables, as_of, run_id, weights)
     store.publish(as_of, run_id, TABLES)
     return _result(store, as_of, run_id)
 
 
+def _run_step_by_step(tables: StateTables, as_of: date, store: SnapshotStore, weights: EvidenceWeights,
+                      run_id: str) -> RunResult:
+    failed = []
+
+    def step(name: str, build, fallback: DataFrame, table: str) -> DataFrame:
+        try:
+            store.stage(build(), as_of, run_id, table)
+            return store.read_staged(as_of, run_id, table)
+        except Exception:
+            failed.append(name)
+            return fallback
+
+    listeners = step("rollover_listeners",
+                     lambda: rollover_listeners(tables.listener_state, tables.listen_counts, as_of),
+                     tables.listener_state, "rolled_listeners")
+    stations = step("rollover_stations",
+                    lambda: rollover_stations(tables.station_track_state, listeners, as_of),
+                    tables.station_track_state, "rolled_stations")
+    stations = step("score_stations", lambda: score_stations(stations, tables.track_totals, weights),
+                    stations, STATIONS)
+    listeners = step("score_listeners", lambda: score_listeners(listeners, tables.track_listener_totals, weights),
+                     listeners, LISTENERS)
+    for table, df in ((STATIONS, stations), (LISTENERS, listeners)):
+        if not store.is_complete(as_of, run_id, table):
+            store.stage(df, as_of, run_id, table)
+    store.publish(as_of, run_id, TABLES)
+    result = _result(store, as_of, run_id)
+    return RunResult(result.as_of, result.run_id, result.listeners, result.stations, tuple(failed))
+
+
 def _result(store: SnapshotStore, as_of: date, run_id: str) -> RunResult:
     return RunResult(as_of, run_id, store.read_staged(as_of, run_id, LISTENERS),
                      store.read_staged(as_of, run_id, STATIONS))

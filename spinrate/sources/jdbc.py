@@ -140,3 +140,8 @@ def publish_jdbc(spark: SparkSession, conn: Connection, tables: Mapping[str, Dat
         for name in created:
             db.drop_table(name)
         db.close()
+
+
+def write_jdbc(spark: SparkSession, df: DataFrame, conn: Connection, table: str, stage_dir: str) -> None:
+    """Replace one database table's rows with ``df``, staged as :func:`publish_jdbc` does."""
+    publish_jdbc(spark, conn, {table: df}, stage_dir)

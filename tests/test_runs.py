@@ -127,3 +127,24 @@ def test_command_line_daily_run(spark, tiny_dir, expected, scratch):
 
     main(["daily", "--tables", tiny_dir, "--state", scratch, "--as-of", AS_OF.isoformat()])
     assert rows(SnapshotStore(spark, scratch).read("station_track_state", AS_OF)) == expected[1]
+
+
+def test_continue_on_error_keeps_a_failed_steps_table(spark, tables, scratch):
+    from spinrate.plans.maintenance import rollover_listeners, rollover_stations, score_listeners
+
+    failing = StateTables(tables.listener_state, tables.station_track_state, tables.listen_counts,
+                          tables.track_totals.withColumn("current_month_users",
+                                                         F.raise_error(F.lit("stop")).cast("long")),
+                          tables.track_listener_totals)
+    result = runner.run_daily(failing, AS_OF, SnapshotStore(spark, scratch), on_error="continue")
+    assert result.failed_steps == ("score_stations",)
+    rolled = rollover_listeners(tables.listener_state, tables.listen_counts, AS_OF)
+    # stations keep their rolled values and old scores; listeners are rolled and scored
+    assert rows(result.stations) == rows(rollover_stations(tables.station_track_state, rolled, AS_OF))
+    assert rows(result.listeners) == rows(score_listeners(rolled, tables.track_listener_totals))
+
+
+def test_continue_on_error_with_every_step_passing_equals_the_plain_run(spark, tables, expected, scratch):
+    result = runner.run_daily(tables, AS_OF, SnapshotStore(spark, scratch), on_error="continue")
+    assert result.failed_steps == ()
+    assert (rows(result.listeners), rows(result.stations)) == expected
