@@ -59,7 +59,7 @@ def test_partitioned_facts_round_trip_and_day_replacement(spark, scratch):
 
 def test_catalog_tables_by_qualified_name(spark, scratch):
     facts(spark, [fact_row(1, AS_OF, 0, 3)]).write.parquet(f"{scratch}/t")
-    spark.sql("CREATE DATABASE IF NOT EXISTS cat_a")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS cat_a LOCATION '{scratch}/cat_a.db'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS cat_a.listen_counts USING parquet LOCATION '{scratch}/t'")
     assert read_table(spark, "cat_a.listen_counts", "listen_counts").count() == 1
     with pytest.raises(MissingTable, match="cat_missing"):
