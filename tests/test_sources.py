@@ -88,3 +88,21 @@ def test_snapshot_publication_is_all_or_nothing(spark, scratch):
     with pytest.raises(Exception):
         store.stage(df, AS_OF, newer, "a")
     assert os.path.isdir(store.run_dir(AS_OF, run))
+
+
+def test_each_day_is_written_as_a_bounded_number_of_files(spark, scratch):
+    rows = [fact_row(u, AS_OF, age, 1) for u in range(1, 40) for age in (0, 1)]
+    path = f"{scratch}/facts"
+    write_partitioned_facts(facts(spark, rows), path, files_per_day=3)
+    for age in (0, 1):
+        day = AS_OF.fromordinal(AS_OF.toordinal() - age).isoformat()
+        files = [f for f in os.listdir(f"{path}/date_type=D/startdate={day}") if f.endswith(".parquet")]
+        assert 1 <= len(files) <= 3
+
+
+def test_jdbc_column_types_are_declared_from_the_schema():
+    from spinrate.sources.jdbc import _ddl
+    from spinrate.schema import TRACK_TOTALS_SCHEMA
+
+    assert _ddl(TRACK_TOTALS_SCHEMA) == ("group_id BIGINT, track_id BIGINT, current_month_users BIGINT, "
+                                         "current_month_skipusers BIGINT")
