@@ -131,3 +131,11 @@ def test_change_set_variant(spark):
     (s,) = changed_stations.collect()
     assert (s.current_week_plays, s.current_month_plays) == (136, 148)
     assert (s.current_week_users, s.current_month_users) == (2, 2)
+
+
+def test_step_match_counts(spark):
+    from spinrate.plans.maintenance import step_match_counts
+
+    got = {r.step: (r.status, r.rows_matched) for r in step_match_counts(golden_tables(spark), AS_OF).collect()}
+    assert got == {"rollover_listeners": ("ok", 4), "rollover_stations": ("ok", 1),
+                   "score_stations": ("ok", 1), "score_listeners": ("ok", 3)}
