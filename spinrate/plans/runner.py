@@ -12,6 +12,7 @@ table it completed, and ``backfill`` runs several dates in order.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -46,13 +47,23 @@ class RunResult:
     failed_steps: tuple = ()
 
 
-def check_inputs(tables: StateTables, check_keys: bool = True) -> None:
-    """Schema checks for all five inputs and key uniqueness of both state tables."""
+def check_schemas(tables: StateTables) -> None:
+    """Schema checks for all five inputs; reads no rows."""
     for name in ("listener_state", "station_track_state", "listen_counts", "track_totals", "track_listener_totals"):
         check_schema(getattr(tables, name), TABLE_SCHEMAS[name], name)
-    if check_keys:
-        require_unique_all([(tables.listener_state, LISTENER_KEY, LISTENERS),
-                            (tables.station_track_state, STATION_KEY, STATIONS)])
+
+
+def check_keys(tables: StateTables) -> None:
+    """Key uniqueness of both state tables, in one job."""
+    require_unique_all([(tables.listener_state, LISTENER_KEY, LISTENERS),
+                        (tables.station_track_state, STATION_KEY, STATIONS)])
+
+
+def check_inputs(tables: StateTables, keys: bool = True) -> None:
+    """Schema checks for all five inputs and key uniqueness of both state tables."""
+    check_schemas(tables)
+    if keys:
+        check_keys(tables)
 
 
 def _stage_listeners(store: SnapshotStore, tables: StateTables, as_of: date, run_id: str,
@@ -81,12 +92,22 @@ def run_daily(tables: StateTables, as_of: date, store: SnapshotStore,
     """
     if on_error not in ("raise", "continue"):
         raise ValueError("on_error must be 'raise' or 'continue'")
-    if check:
-        check_inputs(tables)
     run_id = run_id or store.new_run_id()
     if on_error == "continue":
+        if check:
+            check_inputs(tables)
         return _run_step_by_step(tables, as_of, store, weights, run_id)
-    _stage_listeners(store, tables, as_of, run_id, weights)
+    if check:
+        check_schemas(tables)
+        # The key check and the listener step read the inputs independently:
+        # run them as concurrent jobs. Nothing is published unless both succeed.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            keys = pool.submit(check_keys, tables)
+            staged = pool.submit(_stage_listeners, store, tables, as_of, run_id, weights)
+            keys.result()
+            staged.result()
+    else:
+        _stage_listeners(store, tables, as_of, run_id, weights)
     _stage_stations(store, tables, as_of, run_id, weights)
     store.publish(as_of, run_id, TABLES)
     return _result(store, as_of, run_id)
