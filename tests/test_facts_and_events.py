@@ -104,3 +104,23 @@ def test_late_event_report(spark):
     rows = [e(1, 0.5), e(2, 2), e(2, 0.2), e(3, 24 * 3 + 13)]
     (r,) = ev_ops.late_event_report(events(spark, rows)).collect()
     assert (r.event_date, r.events, r.delayed_events, r.late_events) == (date(2026, 11, 29), 3, 1, 1)
+
+
+def test_validation_splits_every_occurrence(spark, odd_dir):
+    from spinrate.jobs import load
+
+    fact_df = load(spark, odd_dir, "listen_counts")
+    clean, quarantined = fact_ops.validate_listen_counts(fact_df, AS_OF)
+    assert clean.count() + quarantined.count() == fact_df.count()
+    # what stays clean is free of every rule
+    assert clean.groupBy(*clean.columns).count().filter("count > 1").count() == 0
+    assert clean.filter("date_type NOT IN ('D', 'W', 'M') OR startdate > DATE'2026-11-30'").count() == 0
+
+
+def test_quarantine_splits_every_occurrence(spark, odd_dir):
+    from spinrate.jobs import load
+
+    log = load(spark, odd_dir, "listen_log")
+    clean, quarantined = ev_ops.quarantine_listen_log(log)
+    assert clean.count() + quarantined.count() == log.count()
+    assert clean.select("event_id").distinct().count() == clean.count()

@@ -142,3 +142,13 @@ def test_live_maintenance_equals_a_run_over_all_facts(spark, scratch):
     listeners, stations = daily_maintenance(tables, GOLDEN_DAY)
     assert sorted(live.listeners.collect()) == sorted(listeners.collect())
     assert sorted(live.stations.collect()) == sorted(stations.collect())
+
+
+def test_state_partitions_leave_the_session_alone(spark, scratch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    write_feed(spark, FEED, f"{scratch}/feed", 2)
+    got = feeds.stream_listen_counts(spark, f"{scratch}/feed", feeds.StreamPaths.under(f"{scratch}/out"),
+                                     files_per_batch=1, state_partitions=2)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    expected = build_listen_counts(events(spark, on_time(FEED, day_deadline)))
+    assert sorted(got.collect()) == sorted(expected.collect())
