@@ -1,11 +1,9 @@
 """Exact weighted sums of counters.
 
 Weights such as 0.1 are not exact binary fractions, so a sum is formed from
-exact terms and turned into a double once at the end: the result is the
-correctly rounded double of the exact decimal sum. When every weight has at
-most six decimal places the terms are whole multiples of 10^-scale, summed
-in 64-bit integers (ANSI mode raises on overflow rather than wrapping);
-other weights fall back to decimal arithmetic.
+exact decimal terms and turned into a double once at the end: the result is
+the correctly rounded double of the exact decimal sum, however large the
+counters are.
 """
 
 from __future__ import annotations
@@ -16,8 +14,6 @@ from typing import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_INTEGER_SCALE = 6
-
 
 def as_decimal(value) -> Decimal:
     if isinstance(value, Decimal):
@@ -32,27 +28,10 @@ def decimal_literal(value) -> Column:
     return F.lit(as_decimal(value))
 
 
-def common_scale(values) -> int | None:
-    """Decimal places needed to write every value as an integer, or None above the limit."""
-    scale = 0
-    for v in values:
-        d = as_decimal(v).normalize()
-        exponent = d.as_tuple().exponent
-        scale = max(scale, -exponent if isinstance(exponent, int) and exponent < 0 else 0)
-    return scale if scale <= MAX_INTEGER_SCALE else None
-
-
 def weighted_sum(terms: Sequence[Column], weights: Sequence, constant=0) -> Column:
     """``sum(w_i * term_i) + constant`` as a double; NULL if any term is NULL."""
     if len(terms) != len(weights):
         raise ValueError("one weight per term is required")
-    scale = common_scale(list(weights) + [constant])
-    if scale is not None:
-        factor = 10 ** scale
-        total = F.lit(int(as_decimal(constant) * factor)).cast("long")
-        for term, weight in zip(terms, weights):
-            total = total + term.cast("long") * F.lit(int(as_decimal(weight) * factor)).cast("long")
-        return total.cast("double") / F.lit(float(factor))
     total = decimal_literal(constant)
     for term, weight in zip(terms, weights):
         total = total + term.cast("decimal(20,0)") * decimal_literal(weight)

@@ -216,8 +216,9 @@ def daily_run_summary(spark: SparkSession, tables_dir: str, as_of: date | None =
 
 def state_change_set(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
     """New listener rows that differ from the input row in any column."""
-    old = load(spark, tables_dir, "listener_state")
-    new = daily_run(spark, tables_dir, as_of).listeners
+    tables = state_tables(spark, tables_dir)
+    old = tables.listener_state
+    new = maintenance.rolled_and_scored_listeners(tables, run_date(as_of))
     prefix = "__old_"
     value_cols = [c for c in old.columns if c not in LISTENER_KEY]
     joined = new.join(old.select(*LISTENER_KEY, *[F.col(c).alias(prefix + c) for c in value_cols]),

@@ -176,12 +176,17 @@ def stations_after(tables: StateTables, rolled_listeners: DataFrame, as_of: date
 
 # The translated script's variant: a change set of stale rows only.
 
+def refreshed_listener_counters(listener_state: DataFrame, listen_counts: DataFrame, as_of: date) -> DataFrame:
+    """Stale listener rows with new counters and their old scores; zero for missing activity."""
+    stale = reset_period(stale_rows(listener_state, as_of), as_of, LISTENER_DAY)
+    return update_or_zero(stale, listener_rollover_values(listen_counts, as_of), LISTENER_KEY, LISTENER_ROLLED)
+
+
 def refresh_stale_listeners(listener_state: DataFrame, listen_counts: DataFrame,
                             track_listener_totals: DataFrame, as_of: date,
                             weights: EvidenceWeights = DEFAULT_WEIGHTS) -> DataFrame:
     """Refresh and rescore only stale listener rows; zero for missing activity or context."""
-    stale = reset_period(stale_rows(listener_state, as_of), as_of, LISTENER_DAY)
-    refreshed = update_or_zero(stale, listener_rollover_values(listen_counts, as_of), LISTENER_KEY, LISTENER_ROLLED)
+    refreshed = refreshed_listener_counters(listener_state, listen_counts, as_of)
     scored = rescore(refreshed, track_listener_totals, LISTENER_EVIDENCE, weights,
                      unmatched=F.lit(0.0))
     return fill_zero(scored, [SCORE])
@@ -207,7 +212,9 @@ def refresh_stale(tables: StateTables, as_of: date | None = None,
     as_of = as_of or today_utc()
     listeners = refresh_stale_listeners(tables.listener_state, tables.listen_counts,
                                         tables.track_listener_totals, as_of, weights)
-    stations = refresh_stale_stations(tables.station_track_state, listeners, tables.track_totals, as_of, weights)
+    # Stations need the listeners' counters only, not their scores.
+    counters = refreshed_listener_counters(tables.listener_state, tables.listen_counts, as_of)
+    stations = refresh_stale_stations(tables.station_track_state, counters, tables.track_totals, as_of, weights)
     return listeners, stations
 
 

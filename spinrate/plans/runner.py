@@ -6,14 +6,17 @@ listener rollover is computed once for its two consumers), stages the
 station table and only then publishes both together. A failure at any step
 leaves the published snapshot as it was; the inputs are never overwritten.
 
-``resume_daily`` finishes an attempt that was stopped part way, reusing any
-table it completed, and ``backfill`` runs several dates in order.
+``resume_daily`` finishes an attempt that was stopped part way. It reuses a
+table only if that attempt passed its checks on the same inputs and weights,
+which a marker in the attempt's folder says. ``backfill`` runs several dates in
+order.
 """
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -36,6 +39,7 @@ from spinrate.sources.snapshots import SnapshotStore
 LISTENERS = "listener_state"
 STATIONS = "station_track_state"
 TABLES = (LISTENERS, STATIONS)
+CHECKED = "_checked"
 
 
 @dataclass(frozen=True)
@@ -45,6 +49,7 @@ class RunResult:
     listeners: DataFrame
     stations: DataFrame
     failed_steps: tuple = ()
+    errors: dict[str, str] = field(default_factory=dict)
 
 
 def check_schemas(tables: StateTables) -> None:
@@ -66,6 +71,27 @@ def check_inputs(tables: StateTables, keys: bool = True) -> None:
         check_keys(tables)
 
 
+def run_inputs(store: SnapshotStore, tables: StateTables, weights: EvidenceWeights) -> str:
+    """A hash of what a run depends on: the weights, and each input's plan and files with their sizes and times."""
+    seen = [repr(weights)]
+    for name in ("listener_state", "station_track_state", "listen_counts", "track_totals", "track_listener_totals"):
+        table = getattr(tables, name)
+        files = sorted(table.inputFiles())
+        seen += [name, *store.fs.versions(files)] if files else [name, str(table.semanticHash())]
+    return hashlib.sha256("\n".join(seen).encode()).hexdigest()
+
+
+def mark_checked(store: SnapshotStore, tables: StateTables, as_of: date, run_id: str,
+                 weights: EvidenceWeights = DEFAULT_WEIGHTS) -> None:
+    """Note that the inputs of attempt ``run_id`` passed their checks, so its complete tables may be reused."""
+    store.fs.write_text(f"{store.run_dir(as_of, run_id)}/{CHECKED}", run_inputs(store, tables, weights))
+
+
+def _reusable(store: SnapshotStore, tables: StateTables, as_of: date, run_id: str, weights: EvidenceWeights) -> bool:
+    marker = f"{store.run_dir(as_of, run_id)}/{CHECKED}"
+    return store.fs.exists(marker) and store.fs.read_text(marker) == run_inputs(store, tables, weights)
+
+
 def _stage_listeners(store: SnapshotStore, tables: StateTables, as_of: date, run_id: str,
                      weights: EvidenceWeights) -> None:
     store.stage(rolled_and_scored_listeners(tables, as_of, weights), as_of, run_id, LISTENERS)
@@ -108,6 +134,7 @@ def run_daily(tables: StateTables, as_of: date, store: SnapshotStore,
             staged.result()
     else:
         _stage_listeners(store, tables, as_of, run_id, weights)
+    mark_checked(store, tables, as_of, run_id, weights)
     _stage_stations(store, tables, as_of, run_id, weights)
     store.publish(as_of, run_id, TABLES)
     return _result(store, as_of, run_id)
@@ -115,14 +142,14 @@ def run_daily(tables: StateTables, as_of: date, store: SnapshotStore,
 
 def _run_step_by_step(tables: StateTables, as_of: date, store: SnapshotStore, weights: EvidenceWeights,
                       run_id: str) -> RunResult:
-    failed = []
+    errors: dict[str, str] = {}
 
     def step(name: str, build, fallback: DataFrame, table: str) -> DataFrame:
         try:
             store.stage(build(), as_of, run_id, table)
             return store.read_staged(as_of, run_id, table)
-        except Exception:
-            failed.append(name)
+        except Exception as error:
+            errors[name] = str(error)
             return fallback
 
     listeners = step("rollover_listeners",
@@ -135,12 +162,14 @@ def _run_step_by_step(tables: StateTables, as_of: date, store: SnapshotStore, we
                     stations, STATIONS)
     listeners = step("score_listeners", lambda: score_listeners(listeners, tables.track_listener_totals, weights),
                      listeners, LISTENERS)
-    for table, df in ((STATIONS, stations), (LISTENERS, listeners)):
-        if not store.is_complete(as_of, run_id, table):
+    if not all(store.is_complete(as_of, run_id, table) for table in TABLES):
+        # A failed step may have left part of its table behind: both tables go to a new folder.
+        run_id = store.new_run_id()
+        for table, df in ((STATIONS, stations), (LISTENERS, listeners)):
             store.stage(df, as_of, run_id, table)
     store.publish(as_of, run_id, TABLES)
     result = _result(store, as_of, run_id)
-    return RunResult(result.as_of, result.run_id, result.listeners, result.stations, tuple(failed))
+    return RunResult(result.as_of, result.run_id, result.listeners, result.stations, tuple(errors), errors)
 
 
 def _result(store: SnapshotStore, as_of: date, run_id: str) -> RunResult:
@@ -154,7 +183,8 @@ def resume_daily(tables: StateTables, as_of: date, store: SnapshotStore,
 
     Inputs are only ever read, so an attempt can have left nothing but staged
     folders. A published run is returned as it is. Otherwise the newest
-    attempt whose listener snapshot is complete is finished: stations are
+    attempt whose listener snapshot is complete, checked and made from the
+    same inputs and weights is finished: stations are
     rolled from that snapshot (never from older listener counters) unless its
     station snapshot is complete too, then both are published. A partly
     written folder is never read; such an attempt is abandoned for a new run.
@@ -167,7 +197,7 @@ def resume_daily(tables: StateTables, as_of: date, store: SnapshotStore,
     if check:
         check_inputs(tables)
     for run_id in reversed(store.staged_runs(as_of)):
-        if store.is_complete(as_of, run_id, LISTENERS):
+        if store.is_complete(as_of, run_id, LISTENERS) and _reusable(store, tables, as_of, run_id, weights):
             if not store.is_complete(as_of, run_id, STATIONS):
                 if store.fs.exists(store.table_path(as_of, run_id, STATIONS)):
                     break  # a partial station folder: redo the run cleanly

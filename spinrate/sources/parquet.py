@@ -2,24 +2,53 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spinrate.schema import LISTEN_COUNTS_SCHEMA, LISTENER_KEY, TABLE_SCHEMAS, check_schema
+from spinrate.schema import LISTEN_COUNTS_SCHEMA, TABLE_SCHEMAS, check_schema
 
 FACT_PARTITIONS = ("date_type", "startdate")
 
 
+def partition_columns(root: str, file: str) -> set[str]:
+    """Names of the partition folders between ``root`` and a file below it."""
+    return {part.split("=", 1)[0] for part in file.split(root.rstrip("/").rsplit("/", 1)[-1], 1)[-1].split("/") if "=" in part}
+
+
+def _files_by_schema(spark: SparkSession, files: list[str]) -> list[str]:
+    """One file for each different schema among the footers of ``files``, which are read concurrently."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def stored(file: str) -> str:
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)), conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        try:
+            return str(reader.getFileMetaData().getSchema().toString())
+        finally:
+            reader.close()
+
+    if len(files) < 2:
+        return []
+    with ThreadPoolExecutor(max_workers=32) as pool:
+        return list(dict(zip(pool.map(stored, files), files)).values())
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, table: str = "table") -> DataFrame:
-    """Read Parquet with a declared schema, failing on a missing or mistyped column.
+    """Read Parquet with a declared schema, failing on a missing or mistyped column of any file.
 
-    The stored schema comes from the file footers only; rows are then read
+    The stored schemas come from the file footers only; rows are then read
     with the declared schema, so nothing is inferred, cast or trimmed and
     extra stored columns are dropped.
     """
     stored = spark.read.parquet(path)
     check_schema(stored, schema, table)
+    for example in _files_by_schema(spark, stored.inputFiles()):
+        # Partition columns are in the folder names, not in the files.
+        present = set(spark.read.parquet(example).columns)
+        inner = T.StructType([f for f in schema.fields if f.name in present or f.name not in partition_columns(path, example)])
+        check_schema(spark.read.parquet(example), inner, f"{table} ({example})")
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
@@ -38,22 +67,18 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
-def write_partitioned_facts(df: DataFrame, path: str, replace_partitions: bool = False,
-                            files_per_day: int = 8) -> str:
+def write_partitioned_facts(df: DataFrame, path: str, replace_partitions: bool = False) -> str:
     """Store facts partitioned by grain and start date.
 
-    Rows are first hashed on (grain, date, listener-key bucket), so each day
-    is written by ``files_per_day`` tasks as that many files, whatever the
-    size of the day, instead of every task writing a small file for every
-    day it holds.
+    Rows are brought together by grain and date, and large days are split by
+    size, so a day gets as many tasks and files as its rows need, and small
+    days one each.
 
     With ``replace_partitions`` only the (date_type, startdate) partitions
     present in ``df`` are replaced (dynamic partition overwrite); all other
     partitions stay untouched. Otherwise the folder must be new or is added to.
     """
-    bucket = F.pmod(F.xxhash64(*LISTENER_KEY), F.lit(files_per_day))
-    spread = df.repartition(*FACT_PARTITIONS, bucket)
-    writer = spread.write.partitionBy(*FACT_PARTITIONS)
+    writer = df.hint("rebalance", *FACT_PARTITIONS).write.partitionBy(*FACT_PARTITIONS)
     if replace_partitions:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

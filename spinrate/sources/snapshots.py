@@ -41,6 +41,15 @@ class HadoopPaths:
         path = self._path(p)
         return bool(self._fs(path).exists(path))
 
+    def versions(self, files: list[str]) -> list[str]:
+        """Each file with its size and time of change."""
+        found = []
+        for name in files:
+            path = self._path(self._jvm.java.net.URI(name))
+            status = self._fs(path).getFileStatus(path)
+            found.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+        return found
+
     def list_names(self, p: str) -> list[str]:
         path = self._path(p)
         fs = self._fs(path)

@@ -1,59 +1,51 @@
 """Continuous removal of repeated deliveries from the event feed.
 
-Each event is emitted once, as its earliest-received copy, the moment its
-first copy arrives. Per event id the state is one flag, kept until three
-days after that first arrival (every redelivery comes sooner), with an
-event-time timeout on the arrival-time watermark. Within one micro-batch
-the copies of an event are compared by arrival time, so the output does not
-depend on where batch boundaries fall.
+Each event is appended once, as its earliest-received copy. Within a
+micro-batch the copies of an event are reduced to that one; events already
+appended within the memory before it are then left out. Rows are stored by
+arrival day, so only the last few days are looked at.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
-from typing import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from spinrate.functions.dates import utc_day_index
 from spinrate.schema import LISTEN_LOG_SCHEMA
-from spinrate.streaming.feeds import StreamPaths, latest_rows, read_feed, run_to_end
+from spinrate.streaming.feeds import BATCH, StreamPaths, read_feed, stored_rows
 
 LOG_COLUMNS = [f.name for f in LISTEN_LOG_SCHEMA.fields]
-STATE_SCHEMA = "seen BOOLEAN"
+SINK_SCHEMA = T.StructType(LISTEN_LOG_SCHEMA.fields
+                           + [T.StructField("arrival_day", T.IntegerType()), T.StructField(BATCH, T.LongType())])
 
 
-def _first_copy(memory_ms: int):
-    def emit(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        copies = pd.concat(list(batches), ignore_index=True)
-        if state.exists or copies.empty:
+def _append_first_copies(sink: str, memory: timedelta):
+    days = -(-memory // timedelta(days=1))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        first_day = batch.agg(F.min(utc_day_index("received_ts"))).first()[0]
+        if first_day is None:
             return
-        first = copies.loc[[copies["received_ts"].idxmin()], LOG_COLUMNS]
-        first_ms = int(pd.Timestamp(first["received_ts"].iloc[0]).value // 1_000_000)
-        state.update((True,))
-        state.setTimeoutTimestamp(max(first_ms + memory_ms, state.getCurrentWatermarkMs() + 1))
-        yield first
-    return emit
-
-
-def first_copy_stream(feed: DataFrame, memory: timedelta = timedelta(days=3),
-                      arrival_slack: str = "10 minutes") -> DataFrame:
-    """Each event once, as its first-arrived copy; ids are forgotten ``memory`` after first arrival."""
-    memory_ms = int(memory.total_seconds() * 1000)
-    return (
-        feed.withWatermark("received_ts", arrival_slack)
-        .groupBy("event_id")
-        .applyInPandasWithState(_first_copy(memory_ms), LISTEN_LOG_SCHEMA, STATE_SCHEMA, "append",
-                                GroupStateTimeout.EventTimeTimeout)
-    )
+        others = F.struct(*[c for c in LOG_COLUMNS if c != "event_id"])
+        firsts = batch.groupBy("event_id").agg(F.min_by(others, "received_ts").alias("first")).select("event_id", "first.*")
+        known = stored_rows(batch.sparkSession, sink, SINK_SCHEMA)
+        known = known.filter((F.col("arrival_day") >= first_day - days) & (F.col(BATCH) < batch_id)).select("event_id")
+        new = firsts.join(known, "event_id", "left_anti").select(*LOG_COLUMNS)
+        (new.withColumn("arrival_day", utc_day_index("received_ts")).withColumn(BATCH, F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("arrival_day", BATCH).parquet(sink))
+    return append
 
 
 def stream_dedup_listen_log(spark: SparkSession, feed_dir: str, paths: StreamPaths,
-                            files_per_batch: int | None = None, state_partitions: int | None = None) -> DataFrame:
+                            files_per_batch: int | None = None, state_partitions: int | None = None,
+                            memory: timedelta = timedelta(days=3)) -> DataFrame:
+    """Each event once, as its first-arrived copy; ids are remembered for ``memory`` at least."""
     feed = read_feed(spark, feed_dir, files_per_batch=files_per_batch, state_partitions=state_partitions)
-    run_to_end(first_copy_stream(feed), paths, output_mode="append")
-    return latest_rows(spark, paths.sink, ["event_id"], LOG_COLUMNS)
+    (feed.writeStream.option("checkpointLocation", paths.checkpoint)
+     .foreachBatch(_append_first_copies(paths.sink, memory)).trigger(availableNow=True).start().awaitTermination())
+    return stored_rows(spark, paths.sink, SINK_SCHEMA).select(*LOG_COLUMNS)

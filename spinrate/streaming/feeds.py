@@ -1,37 +1,30 @@
 """Structured Streaming jobs over the listening-event feed and the daily facts.
 
-Every job reads a folder of Parquet files as a stream, keeps its state in a
-checkpoint folder and writes to a Parquet sink whose files are keyed by
-micro-batch id, so a restarted query replays a batch into the same place and
-neither loses nor double-counts rows. The result tables are read back with
-:func:`latest_rows`, which keeps the newest version of each key.
-
-Lateness is judged on arrival time, not on a clock inside the event. A copy
-counts when it arrives by its ``deadline`` (a function of the event, so the
-same for every copy). The event-time column of each stream is
-``arrival_bound``: the deadline, capped at arrival time plus the lateness
-allowance, with that allowance as watermark delay. The watermark therefore
-never runs ahead of the arrivals seen so far, so no copy that arrives on
-time is dropped as late, however wrong the event's own clock is. For events
-whose clock is less than the allowance ahead, ``arrival_bound`` equals the
-deadline, so one state row holds a whole bucket and deduplication remembers
-an event until its deadline has passed; rows of events whose clock runs
-further ahead land in their own state row and are added up on read.
+Every job reads a folder of Parquet files as a stream and writes Parquet keyed
+by micro-batch id, so a restarted query replays a batch into the same place
+and neither loses nor double-counts rows.
+
+Counts over the event feed are kept by period, a UTC day or hour. On-time
+events are stored as they arrive. A period closes when the feed's arrivals
+have passed the period's deadline; then its events are counted once and the
+counts appended. The result is the closed periods plus a count of the open
+ones, so an event whose clock runs ahead is simply in a period that stays open
+for longer, and all its copies meet there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from spinrate.functions.actions import is_counted_action, normalized_action
 from spinrate.functions.dates import (
-    MICROS_PER_DAY,
-    MICROS_PER_HOUR,
     end_of_utc_day_plus,
     end_of_utc_hour_plus,
     utc_date,
@@ -49,6 +42,7 @@ from spinrate.schema import (
     METRICS,
     counter,
 )
+from spinrate.sources.snapshots import HadoopPaths
 
 BATCH = "batch_id"
 
@@ -89,34 +83,6 @@ def read_feed(spark: SparkSession, folder: str, schema=LISTEN_LOG_SCHEMA, files_
     return reader.parquet(folder)
 
 
-def _micros_ts(micros: Column) -> Column:
-    return F.timestamp_micros(micros)
-
-
-BOUND = "arrival_bound"
-
-
-def with_arrival_watermark(events: DataFrame, deadline_micros: Column, allowance_micros: int) -> DataFrame:
-    """Add ``arrival_bound`` and make it the watermarked event-time column.
-
-    ``allowance_micros`` is the longest time after its arrival at which a
-    copy's deadline can fall for a correct clock; it is also the watermark
-    delay, so the watermark stays at or before the latest arrival seen.
-    """
-    arrival_cap = F.unix_micros("received_ts") + F.lit(allowance_micros)
-    delay = f"{allowance_micros // 1_000_000} seconds"
-    return (
-        events.withColumn(BOUND, _micros_ts(F.least(deadline_micros, arrival_cap)))
-        .withWatermark(BOUND, delay)
-    )
-
-
-def summed_rows(spark: SparkSession, sink: str, keys, measures, columns) -> DataFrame:
-    """Newest version of each state row, with rows of one key added up."""
-    latest = latest_rows(spark, sink, list(keys) + [BOUND], list(keys) + [BOUND] + list(measures))
-    return latest.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures]).select(*columns)
-
-
 def _batch_writer(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
@@ -141,66 +107,122 @@ def run_to_end(query_df: DataFrame, paths: StreamPaths, output_mode: str = "upda
     return query
 
 
-def latest_rows(spark: SparkSession, sink: str, keys, columns) -> DataFrame:
+def stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What a stream has written to ``path`` so far; no rows if it has written nothing."""
+    if not HadoopPaths(spark).exists(path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def latest_rows(spark: SparkSession, sink: str, keys, columns, schema: T.StructType) -> DataFrame:
     """The newest version of each key written to a batch-keyed sink."""
-    stored = spark.read.parquet(sink)
+    stored = stored_rows(spark, sink, T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())]))
     others = [c for c in columns if c not in keys]
     newest = F.max_by(F.struct(*others), F.col(BATCH))
     return stored.groupBy(*keys).agg(newest.alias("__v")).select(*keys, "__v.*").select(*columns)
 
 
-# Daily facts from the feed
+# Counts by period
 
-FACT_COLUMNS = [f.name for f in LISTEN_COUNTS_SCHEMA.fields]
+EVENT_COLUMNS = ["event_id", "event_ts", "group_id", "station_id", "track_id", "user_id", "action"]
+EVENT_SCHEMA = T.StructType([LISTEN_LOG_SCHEMA[c] for c in EVENT_COLUMNS]
+                            + [T.StructField("deadline", T.LongType()), T.StructField("day", T.DateType()),
+                               T.StructField(BATCH, T.LongType())])
+
+
+def _write_batch(df: DataFrame, path: str, *partitions: str) -> None:
+    """Write one micro-batch, in place of what an earlier attempt at it wrote."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH, *partitions).parquet(path)
+
+
+@dataclass(frozen=True)
+class PeriodCounts:
+    """Counts over periods of the feed, kept under ``root``.
+
+    ``deadline`` gives the last arrival, in epoch microseconds, that counts
+    for an event's period; ``count`` turns distinct events into result rows,
+    each of one period.
+    """
+
+    root: str
+    deadline: Callable[[], Column]
+    count: Callable[[DataFrame], DataFrame]
+
+    def _events(self, spark: SparkSession) -> DataFrame:
+        return stored_rows(spark, f"{self.root}/events", EVENT_SCHEMA)
+
+    def _arrived(self, files: HadoopPaths, before: int | None = None) -> int:
+        """The latest arrival in all batches, or in those before one."""
+        done = [n for n in files.list_names(f"{self.root}/arrived") if ".tmp-" not in n]
+        done = [n for n in done if before is None or int(n) < before]
+        return int(files.read_text(f"{self.root}/arrived/{done[-1]}")) if done else 0
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the batch's events, then count the periods that closed with it."""
+        spark = batch.sparkSession
+        files = HadoopPaths(spark)
+        kept = batch.withColumn("deadline", self.deadline()).filter(F.unix_micros("received_ts") <= F.col("deadline"))
+        kept = kept.select(*EVENT_COLUMNS, "deadline", utc_date("event_ts").alias("day"), F.lit(batch_id).alias(BATCH))
+        _write_batch(kept, f"{self.root}/events", "day")
+        before = self._arrived(files, batch_id)
+        now = max(before, batch.agg(F.max(F.unix_micros("received_ts"))).first()[0] or 0)
+        closed = self._events(spark).filter((F.col("deadline") >= before) & (F.col("deadline") < now))
+        counted = self.count(closed.dropDuplicates(["event_id"]))
+        _write_batch(counted.withColumn(BATCH, F.lit(batch_id)), f"{self.root}/closed")
+        if not files.exists(f"{self.root}/arrived/{batch_id:020d}"):
+            files.write_text(f"{self.root}/arrived/{batch_id:020d}", str(now))
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        """The closed periods as they were appended, and the open ones as they stand."""
+        still_open = self._events(spark).filter(F.col("deadline") >= self._arrived(HadoopPaths(spark)))
+        counted = self.count(still_open.dropDuplicates(["event_id"]))
+        schema = T.StructType(counted.schema.fields + [T.StructField(BATCH, T.LongType())])
+        return stored_rows(spark, f"{self.root}/closed", schema).drop(BATCH).unionByName(counted)
+
+    def run(self, spark: SparkSession, feed: DataFrame, checkpoint: str) -> DataFrame:
+        (feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.add)
+         .trigger(availableNow=True).start().awaitTermination())
+        return self.result(spark)
+
+
+def _counted(feed: DataFrame) -> DataFrame:
+    return feed.filter(F.col("user_id").isNotNull() & is_counted_action("action"))
 
 
-def on_time_counted(feed: DataFrame, lateness_days: int = ON_TIME_DAYS) -> DataFrame:
-    """Counted copies (known listener, counted action) that arrived in time for their UTC day."""
-    deadline = end_of_utc_day_plus("event_ts", lateness_days)
-    kept = feed.filter(F.col("user_id").isNotNull() & is_counted_action("action")
-                       & (F.unix_micros("received_ts") <= deadline))
-    allowance = (lateness_days + 1) * MICROS_PER_DAY
-    return with_arrival_watermark(kept, deadline, allowance)
+# Daily facts from the feed
+
+FACT_COLUMNS = [f.name for f in LISTEN_COUNTS_SCHEMA.fields]
 
 
-def listen_counts_stream(feed: DataFrame, lateness_days: int = ON_TIME_DAYS) -> DataFrame:
-    """Running daily facts per listener and UTC day; each event once."""
-    events = on_time_counted(feed, lateness_days).dropDuplicatesWithinWatermark(["event_id"])
+def _daily_facts(events: DataFrame) -> DataFrame:
     counts = [F.count_if(normalized_action("action") == F.lit(a)).alias(m) for a, m in ACTION_MEASURE.items()]
-    return (events.groupBy(*LISTENER_KEY, utc_date("event_ts").alias("startdate"), BOUND)
-            .agg(*counts)
-            .select(*LISTENER_KEY, F.lit("D").alias("date_type"), "startdate", BOUND, *FACT_MEASURES))
+    return (events.groupBy(*LISTENER_KEY, F.col("day").alias("startdate")).agg(*counts)
+            .withColumn("date_type", F.lit("D")).select(*FACT_COLUMNS))
 
 
 def stream_listen_counts(spark: SparkSession, feed_dir: str, paths: StreamPaths,
                          lateness_days: int = ON_TIME_DAYS, files_per_batch: int | None = None,
                          state_partitions: int | None = None) -> DataFrame:
+    """Daily facts per listener and UTC day. Finished days are appended to ``closed`` in the sink."""
     feed = read_feed(spark, feed_dir, files_per_batch=files_per_batch, state_partitions=state_partitions)
-    run_to_end(listen_counts_stream(feed, lateness_days), paths)
-    return summed_rows(spark, paths.sink, list(LISTENER_KEY) + ["date_type", "startdate"], FACT_MEASURES,
-                       FACT_COLUMNS)
+    periods = PeriodCounts(paths.sink, lambda: end_of_utc_day_plus("event_ts", lateness_days), _daily_facts)
+    return periods.run(spark, _counted(feed), paths.checkpoint)
 
 
 # Hourly plays per station
 
-def hourly_plays_stream(feed: DataFrame, lateness_hours: int = 6) -> DataFrame:
-    """Running plays per station and UTC hour, anonymous plays included, each event once."""
-    deadline = end_of_utc_hour_plus("event_ts", lateness_hours)
-    plays = feed.filter((normalized_action("action") == F.lit("play"))
-                        & (F.unix_micros("received_ts") <= deadline))
-    allowance = (lateness_hours + 1) * MICROS_PER_HOUR
-    events = with_arrival_watermark(plays, deadline, allowance).dropDuplicatesWithinWatermark(["event_id"])
-    return (events.groupBy("group_id", "station_id", utc_hour_start("event_ts").alias("window_start"), BOUND)
-            .agg(F.count(F.lit(1)).alias("plays")))
+def _hourly_plays(events: DataFrame) -> DataFrame:
+    hour = utc_hour_start("event_ts").alias("window_start")
+    return events.groupBy("group_id", "station_id", hour).agg(F.count(F.lit(1)).alias("plays"))
 
 
 def stream_hourly_station_plays(spark: SparkSession, feed_dir: str, paths: StreamPaths,
                                 lateness_hours: int = 6, files_per_batch: int | None = None,
                                 state_partitions: int | None = None) -> DataFrame:
+    """Plays per station and UTC hour, anonymous plays included. Finished hours are appended to ``closed``."""
     feed = read_feed(spark, feed_dir, files_per_batch=files_per_batch, state_partitions=state_partitions)
-    run_to_end(hourly_plays_stream(feed, lateness_hours), paths)
-    keys = ["group_id", "station_id", "window_start"]
-    return summed_rows(spark, paths.sink, keys, ["plays"], keys + ["plays"])
+    periods = PeriodCounts(paths.sink, lambda: end_of_utc_hour_plus("event_ts", lateness_hours), _hourly_plays)
+    return periods.run(spark, feed.filter(normalized_action("action") == F.lit("play")), paths.checkpoint)
 
 
 # Live day counters for the run date
@@ -208,21 +230,19 @@ def stream_hourly_station_plays(spark: SparkSession, feed_dir: str, paths: Strea
 DAY_COUNTERS = [counter("day", m) for m in METRICS]
 
 
-def live_day_counters_stream(feed: DataFrame, as_of: date, lateness_days: int = ON_TIME_DAYS) -> DataFrame:
-    """Running day counters per listener key for events on the UTC date ``as_of``."""
-    todays = feed.filter(utc_date("event_ts") == F.lit(as_of))
-    events = on_time_counted(todays, lateness_days).dropDuplicatesWithinWatermark(["event_id"])
+def _day_counters(events: DataFrame) -> DataFrame:
     counts = [F.count_if(normalized_action("action") == F.lit(a)).alias(counter("day", m))
               for m, a in zip(METRICS, ACTIONS)]
-    return events.groupBy(*LISTENER_KEY, BOUND).agg(*counts)
+    return events.groupBy(*LISTENER_KEY).agg(*counts)
 
 
 def live_day_counters(spark: SparkSession, feed_dir: str, paths: StreamPaths, as_of: date,
                       lateness_days: int = ON_TIME_DAYS, files_per_batch: int | None = None,
                       state_partitions: int | None = None) -> DataFrame:
+    """Day counters per listener key for events on the UTC date ``as_of``."""
     feed = read_feed(spark, feed_dir, files_per_batch=files_per_batch, state_partitions=state_partitions)
-    run_to_end(live_day_counters_stream(feed, as_of, lateness_days), paths)
-    return summed_rows(spark, paths.sink, LISTENER_KEY, DAY_COUNTERS, list(LISTENER_KEY) + DAY_COUNTERS)
+    periods = PeriodCounts(paths.sink, lambda: end_of_utc_day_plus("event_ts", lateness_days), _day_counters)
+    return periods.run(spark, _counted(feed).filter(utc_date("event_ts") == F.lit(as_of)), paths.checkpoint)
 
 
 # Trailing sums over arriving fact rows
@@ -239,5 +259,6 @@ def stream_listener_trailing_counts(spark: SparkSession, facts_dir: str, paths:
                                     files_per_batch: int | None = None,
                                     state_partitions: int | None = None) -> DataFrame:
     stream = read_feed(spark, facts_dir, LISTEN_COUNTS_SCHEMA, files_per_batch, state_partitions)
-    run_to_end(trailing_counts_stream(stream, as_of), paths)
-    return latest_rows(spark, paths.sink, list(LISTENER_KEY), TRAILING_COLUMNS)
+    sums = trailing_counts_stream(stream, as_of)
+    run_to_end(sums, paths)
+    return latest_rows(spark, paths.sink, list(LISTENER_KEY), TRAILING_COLUMNS, sums.schema)

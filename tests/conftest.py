@@ -1,12 +1,9 @@
 import os
 import tempfile
-from datetime import date
 
 import pytest
 from pyspark.sql import SparkSession
 
-AS_OF = date(2026, 11, 30)
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spinrate.functions.actions import is_counted_action, normalized_action
 from spinrate.functions.dates import utc_date, utc_hour_start
-from spinrate.functions.evidence import common_scale, weighted_sum
+from spinrate.functions.evidence import weighted_sum
 
 
 def test_utc_day_and_hour_ignore_the_session_zone(spark):
@@ -33,9 +33,9 @@ def test_action_normalisation(spark):
                    ("seek", False), ("pause", False), (None, False), ("", False)]
 
 
-def test_weighted_sums_are_exact_on_both_paths(spark):
-    assert common_scale([0.1, 0.8, 1, 0.5, 0.001]) == 3
-    assert common_scale([1 / 3]) is None
+def test_weighted_sums_are_exact(spark):
+    (large,) = spark.range(1).select(weighted_sum([F.lit(2**62)], [4], 0.001).alias("x")).first()
+    assert large == float(2**64)
     df = spark.createDataFrame([(3, 7)], "a long, b long")
     (fast, slow) = df.select(
         weighted_sum([F.col("a"), F.col("b")], [0.1, 0.2], 0.001).alias("fast"),

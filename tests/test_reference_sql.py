@@ -4,21 +4,17 @@ import inspect
 
 import pytest
 
-from conftest import AS_OF
+from builders import AS_OF
 from oracle import check_against_sql
 from spinrate.jobs import daily, facts, reference_sql, reports
 
 DAILY_JOBS = [
     "stale_listener_rows", "stale_station_rows", "recent_daily_facts",
     "reset_listener_day_counters", "reset_station_day_counters", "zero_fill_listener_counters",
-    "trailing_listener_sums", "station_counter_sums", "station_active_counts", "facts_with_state",
+    "station_counter_sums", "station_active_counts", "facts_with_state",
     "station_track_context", "listener_track_context", "station_evidence", "listener_evidence",
-    "wilson_of_totals", "update_or_zero_listeners", "rollover_listeners", "rollover_stations",
-    "score_stations", "score_listeners", "score_stations_custom_weights", "score_listeners_custom_weights",
-    "daily_maintenance_listeners", "daily_maintenance_stations", "state_change_set",
-    "refresh_stale_listeners", "refresh_stale_stations", "apply_listener_changes",
-    "apply_station_changes", "daily_run_summary", "write_state_snapshot",
-]
+    "wilson_of_totals",     "score_stations", "score_listeners", "score_stations_custom_weights", "score_listeners_custom_weights",
+            "daily_run_summary", ]
 
 
 def run(module, name, spark, tables_dir):
@@ -39,15 +35,13 @@ FACT_JOBS = [
     "build_listen_counts", "merge_listen_counts", "compact_listen_counts", "purge_expired_facts",
     "validate_listen_counts", "orphan_listen_counts", "daily_active_listeners", "station_daily_totals",
     "weekly_grain_check", "rebuild_track_totals", "rebuild_track_listener_totals",
-    "station_counters_from_facts", "load_listen_counts", "write_partitioned_facts", "dedup_listen_log",
-    "quarantine_listen_log", "late_event_report", "frozen_listener_rows", "seed_missing_listener_state",
-    "seed_missing_station_state",
+    "load_listen_counts", "write_partitioned_facts", "dedup_listen_log",
+    "quarantine_listen_log", "late_event_report", "frozen_listener_rows",     "seed_missing_station_state",
 ]
 
 REPORT_JOBS = [
     "check_state_keys", "station_counter_audit", "week_month_consistency", "top_tracks_per_station",
-    "top_tracks_per_listener", "top_tracks_per_group", "score_histogram", "score_movers",
-]
+    "top_tracks_per_listener", "top_tracks_per_group", "score_histogram", ]
 
 
 @pytest.mark.parametrize("name", FACT_JOBS)

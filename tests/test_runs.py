@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spinrate.jobs import state_tables
 from spinrate.operators.keyed import DuplicateKeys
+from spinrate.operators.scoring import EvidenceWeights
 from spinrate.plans import runner
 from spinrate.plans.maintenance import StateTables, daily_maintenance, rollover_listeners, score_listeners
 from spinrate.schema import SchemaMismatch
@@ -70,6 +71,7 @@ def test_resume_gives_the_uninterrupted_tables(spark, tables, expected, scratch,
     if left_behind != "nothing":
         rolled = rollover_listeners(tables.listener_state, tables.listen_counts, AS_OF)
         store.stage(score_listeners(rolled, tables.track_listener_totals), AS_OF, run, runner.LISTENERS)
+        runner.mark_checked(store, tables, AS_OF, run)
     if left_behind == "listeners_and_partial_stations":
         spark.range(1).write.parquet(store.table_path(AS_OF, run, runner.STATIONS) + "/part-0")
     if left_behind == "both":
@@ -148,3 +150,35 @@ def test_continue_on_error_with_every_step_passing_equals_the_plain_run(spark, t
     result = runner.run_daily(tables, AS_OF, SnapshotStore(spark, scratch), on_error="continue")
     assert result.failed_steps == ()
     assert (rows(result.listeners), rows(result.stations)) == expected
+
+
+def test_resume_ignores_what_a_failed_check_or_other_weights_left(spark, tables, expected, scratch):
+    store = SnapshotStore(spark, scratch)
+    doubled = StateTables(tables.listener_state.union(tables.listener_state.limit(5)), tables.station_track_state,
+                          tables.listen_counts, tables.track_totals, tables.track_listener_totals)
+    with pytest.raises(Exception):
+        runner.run_daily(doubled, AS_OF, store)
+    run = store.new_run_id()
+    store.stage(tables.listener_state, AS_OF, run, runner.LISTENERS)
+    runner.mark_checked(store, tables, AS_OF, run, EvidenceWeights(constant=5))
+    result = runner.resume_daily(tables, AS_OF, store)
+    assert (rows(result.listeners), rows(result.stations)) == expected
+
+
+def test_a_step_that_fails_while_writing_is_reported_with_its_error(spark, tables, scratch):
+    store = SnapshotStore(spark, scratch)
+    real = store.stage
+
+    def stage(df, as_of, run_id, table):
+        if table == runner.STATIONS and not marks:
+            marks.append(run_id)
+            spark.range(1).write.parquet(store.table_path(as_of, run_id, table) + "/part")
+            raise RuntimeError("lost while writing")
+        return real(df, as_of, run_id, table)
+
+    marks = []
+    store.stage = stage
+    result = runner.run_daily(tables, AS_OF, store, on_error="continue")
+    assert result.failed_steps == ("score_stations",)
+    assert result.errors == {"score_stations": "lost while writing"}
+    assert store.published_run(AS_OF) == result.run_id != marks[0]

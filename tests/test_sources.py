@@ -90,14 +90,12 @@ def test_snapshot_publication_is_all_or_nothing(spark, scratch):
     assert os.path.isdir(store.run_dir(AS_OF, run))
 
 
-def test_each_day_is_written_as_a_bounded_number_of_files(spark, scratch):
+def test_small_days_are_written_as_one_file_each(spark, scratch):
     rows = [fact_row(u, AS_OF, age, 1) for u in range(1, 40) for age in (0, 1)]
     path = f"{scratch}/facts"
-    write_partitioned_facts(facts(spark, rows), path, files_per_day=3)
-    for age in (0, 1):
-        day = AS_OF.fromordinal(AS_OF.toordinal() - age).isoformat()
-        files = [f for f in os.listdir(f"{path}/date_type=D/startdate={day}") if f.endswith(".parquet")]
-        assert 1 <= len(files) <= 3
+    write_partitioned_facts(facts(spark, rows).repartition(6), path)
+    files = [os.path.dirname(f) for f in spark.read.parquet(path).inputFiles()]
+    assert len(files) == len(set(files)) == 2
 
 
 def test_jdbc_column_types_are_declared_from_the_schema():
@@ -106,3 +104,13 @@ def test_jdbc_column_types_are_declared_from_the_schema():
 
     assert _ddl(TRACK_TOTALS_SCHEMA) == ("group_id BIGINT, track_id BIGINT, current_month_users BIGINT, "
                                          "current_month_skipusers BIGINT")
+
+
+def test_every_file_of_a_table_must_have_the_declared_columns(spark, scratch):
+    good = facts(spark, [fact_row(1, AS_OF, 0, 3)])
+    for number, bad in enumerate((good.drop("skips_count"), good.withColumn("skips_count", F.col("skips_count").cast("int")))):
+        folder = f"{scratch}/{number}"
+        good.write.mode("append").parquet(folder)
+        bad.write.mode("append").parquet(folder)
+        with pytest.raises(Exception, match="skips_count"):
+            load_listen_counts(spark, folder)

@@ -152,3 +152,36 @@ def test_state_partitions_leave_the_session_alone(spark, scratch):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     expected = build_listen_counts(events(spark, on_time(FEED, day_deadline)))
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_an_event_ten_days_ahead_counts_once_and_closed_days_are_appended_once(spark, scratch):
+    day = 60 * 24
+    rows = [ev(1, 0, 1), ev(20, 10 * day, 2), ev(2, 5, 6), ev(20, 10 * day, 7 * day), ev(3, 8 * day, 8 * day + 1)]
+    write_feed(spark, rows, f"{scratch}/feed", 5)
+    paths = feeds.StreamPaths.under(f"{scratch}/out")
+    got = feeds.stream_listen_counts(spark, f"{scratch}/feed", paths, files_per_batch=1)
+    assert sorted((r.startdate.isoformat(), r.streams_count) for r in got.collect()) == [
+        ("2026-11-28", 2), ("2026-12-06", 1), ("2026-12-08", 1)]
+    closed = spark.read.parquet(f"{paths.sink}/closed")
+    assert [(r.startdate.isoformat(), r.streams_count) for r in closed.collect()] == [("2026-11-28", 2)]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
+def test_dedup_appends_each_event_once_in_any_time_zone(spark, scratch, zone):
+    rows = [ev(1, 0, 1), ev(2, 5, 6), ev(1, 0, 68 * 60)]
+    write_feed(spark, rows, f"{scratch}/feed", 3)
+    paths = feeds.StreamPaths.under(f"{scratch}/out")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        dedup.stream_dedup_listen_log(spark, f"{scratch}/feed", paths, files_per_batch=1)
+        raw = spark.read.parquet(paths.sink).select("event_id", F.unix_micros("received_ts").alias("t")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted((r.event_id, r.t) for r in raw) == [
+        (i, int((T0 + timedelta(minutes=m)).timestamp() * 1_000_000)) for i, m in ((1, 1), (2, 6))]
+
+
+def test_a_day_without_events_gives_no_counters(spark, scratch):
+    write_feed(spark, FEED, f"{scratch}/feed", 2)
+    got = feeds.live_day_counters(spark, f"{scratch}/feed", feeds.StreamPaths.under(f"{scratch}/out"), date(2020, 1, 1))
+    assert got.collect() == []
