@@ -19,7 +19,7 @@ from math import lgamma, log
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -118,6 +118,39 @@ def shingle_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(found)
 
 
+def _elements(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each occurrence of a shingle, told apart by its number; ``size`` counts them."""
+    hashes = WordHashes()
+    for batch in portions(batches):
+        owner, shingle, times = _bags(batch.column("text").to_pylist(), hashes)
+        owner, element = np.repeat(owner, times), mixed(np.repeat(shingle, times) + ragged(times).astype(np.uint64))
+        size = np.bincount(owner, minlength=batch.num_rows)[owner]
+        yield pa.RecordBatch.from_arrays([pa.array(batch.column("doc_id").to_numpy()[owner]), pa.array(signed(element)), pa.array(size)], names=["node", "element", "size"])
+
+
+def similar_candidates(texts: DataFrame, nodes: DataFrame, space: Workspace, threshold: float) -> DataFrame:
+    """All pairs (a, b) of different labels, one of them ``apart``, that can reach the threshold at all.
+
+    ``nodes`` has (node, label, apart), ``texts`` their texts. This is an exact
+    set-similarity join: with elements ordered from rare to common, two similar
+    sets share an element early on in both, and how late it comes limits how
+    much they can share in total. Texts that differ in many places begin with
+    elements of their own and meet no other, however many they are.
+    """
+    elements = texts.join(nodes.select(F.col("node").alias("doc_id")), "doc_id").select("doc_id", "text").mapInArrow(_elements, "node bigint, element bigint, size bigint")
+    elements = space.keep(elements, "elements")
+    common = elements.groupBy("element").agg(F.count("*").alias("holders"))
+    order = Window.partitionBy("node").orderBy("holders", "element")
+    first = elements.join(common.where("holders > 1"), "element", "left").fillna(1, ["holders"]).withColumn("at", F.row_number().over(order) - 1)
+    first = first.where((F.col("at") <= F.col("size") * (1 - threshold) + 1e-6) & (F.col("holders") > 1)).join(nodes, "node")
+    first = space.keep(first.select("element", "node", "size", "at", "label", "apart"), "prefixes")
+    share = threshold / (1 + threshold)
+    x, y = first.where(F.col("at") <= F.col("size") * (1 - 2 * share) + 1e-6).alias("x"), first.alias("y")
+    fits = F.expr("x.element = y.element and x.label != y.label and x.size <= y.size") & (F.expr("least(x.size - x.at, y.size - y.at)") >= F.expr("x.size + y.size") * share - 1e-6)
+    pairs = x.where("apart").join(y, fits).union(x.where("not apart").join(y.where("apart"), fits))
+    return pairs.select(F.expr("least(x.node, y.node)").alias("a"), F.expr("greatest(x.node, y.node)").alias("b"))
+
+
 def connected(links: DataFrame, space: Workspace) -> DataFrame:
     """(node, label) with the smallest node of each connected component, from links (a, b)."""
     both = space.keep(links.union(links.select("b", "a")).toDF("node", "other"), "links")
@@ -146,9 +179,9 @@ def near_duplicates(docs: DataFrame, space: Workspace, threshold: float = 0.8) -
 
     Equal documents are reduced to one before any join. In each bucket of a
     band, members are compared with one leader, the member with the most
-    company over all bands; those that stay apart from it are then compared
-    with every other member they aren't yet connected to. So each pair that
-    shares a bucket is either connected or was compared, and no bucket is
+    company over all bands. Those that stay apart from it may still be similar
+    to another member; ``similar_candidates`` finds such pairs exactly. So each
+    similar pair that shares a bucket ends up connected, and no bucket is
     expanded into all its pairs.
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
@@ -163,22 +196,23 @@ def near_duplicates(docs: DataFrame, space: Workspace, threshold: float = 0.8) -
     leaders = entries.join(company, "node").groupBy("bucket").agg(F.max(F.struct("total", -F.col("node"))).alias("most"))
     members = space.keep(entries.join(leaders, "bucket").select("bucket", "node", (-F.col("most.col2")).alias("leader")), "members")
 
+    # Merged at every size: whether few or many documents are wanted, each text moves once.
+    wanted = members.select(F.col("node").alias("doc_id")).distinct()
+    known = space.keep(texts.join(wanted.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "texts")
+
     def compared(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that are similar enough."""
-        pairs = space.keep(pairs.distinct(), "pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        known = space.keep(texts.join(wanted, "doc_id").dropDuplicates(["doc_id"]), "texts")
         first, second = known.toDF("a", "text_a"), known.toDF("b", "text_b")
-        return space.keep(pairs.join(first, "a").join(second, "b").where(shingle_similarity("text_a", "text_b") >= threshold).select("a", "b"), "similar")
+        return space.keep(pairs.distinct().join(first, "a").join(second, "b").where(shingle_similarity("text_a", "text_b") >= threshold).select("a", "b"), "similar")
 
     links = compared(members.where("node != leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")))
     labels = connected(links, space)
     placed = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     heads = labels.select(F.col("node").alias("leader"), F.col("label").alias("head"))
     placed = space.keep(placed.join(heads, "leader", "left").withColumn("head", F.coalesce("head", "leader")), "placed")
-    apart = placed.where("label != head").select("bucket", F.col("node").alias("one"), F.col("label").alias("own"))
-    others = placed.where("node != leader").join(apart, "bucket").where("label != own and node != one")
-    more = compared(others.select(F.least("node", "one").alias("a"), F.greatest("node", "one").alias("b")))
+    mixed_buckets = placed.where("label != head").select("bucket").distinct()
+    nodes = placed.join(mixed_buckets, "bucket").groupBy("node", "label").agg(F.max(F.col("label") != F.col("head")).alias("apart"))
+    more = compared(similar_candidates(known, space.keep(nodes, "nodes"), space, threshold))
     if not more.isEmpty():
         labels = connected(links.union(more), space)
     classes = copies.join(labels, "node", "left").select("content", F.coalesce("label", "node").alias("group_id"))
