@@ -85,7 +85,7 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
         known = spark.read.schema(LEDGER).parquet(ledger)
         return known.where(F.array_contains(current, F.struct("rule", "version")))
 
-    # One path stands for all that hold a blob. Repeated rows of a path are dropped with the text in hand.
+    # One path stands for all that hold a blob.
     holders = versions.groupBy("blob").agg(F.min("path").alias("path"))
     scanned = seen().groupBy("blob").agg(F.collect_set("rule").alias("done"))
     unseen = holders.join(scanned, "blob", "left").withColumn("done", F.coalesce("done", F.array().cast("array<string>")))
@@ -95,7 +95,9 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
         F.when(~F.array_contains("done", rule.name), F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.version).alias("version"), spans_of(F.col("text"), rule).alias("spans")))
         for rule in rules
     ])
-    texts.select("blob", F.explode(results).alias("result")).where("result is not null").select("blob", "result.*").write.mode("append").parquet(ledger)
+    scans = texts.select("blob", F.explode(results).alias("result")).where("result is not null").select("blob", "result.*")
+    # That path may have the blob in several versions.
+    scans.dropDuplicates(["blob", "rule"]).write.mode("append").parquet(ledger)
 
     rank = F.create_map(*[F.lit(x) for number, rule in enumerate(rules) for x in (rule.name, number)])
     spans = seen().where(F.size("spans") > 0).select("blob", "rule", F.explode(F.array_distinct("spans")).alias("span")).distinct()
