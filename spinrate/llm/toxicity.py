@@ -24,7 +24,9 @@ WINDOW, STRIDE = 32, 16
 WORD_SIZE, CHAR_SIZE, STATE = 8, 8, 8
 CHAR_GRAMS = 1 << 16
 # A network learns from so many documents of each class at most, none of them longer than so many characters.
-SAMPLE, SAMPLE_CHARS = 2000, 20_000
+SAMPLE, SAMPLE_CHARS = 2000, 5_000
+# Inputs are worked out for so many words at a time.
+WORDS_AT_ONCE = 20_000
 THRESHOLD = 0.3
 
 
@@ -78,6 +80,8 @@ class Network:
         """What enters the network for each of these words."""
         if not words:
             return np.empty((0, WORD_SIZE + CHAR_SIZE), np.float32)
+        if len(words) > WORDS_AT_ONCE:
+            return np.concatenate([self.inputs(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)])
         bucket, word = _grams(words)
         count = np.bincount(word)
         chars = np.add.reduceat(self.weights["char"][bucket], np.cumsum(count) - count) / np.sqrt(count)[:, None]
@@ -166,12 +170,12 @@ class Reader:
                 self.table[way] = np.resize(self.table[way], (2 * len(self.rows), 3 * STATE))
             self.table[way][used : used + len(new)] = values
         counts = np.array([len(words) for words in found], np.int64)
-        rows = np.fromiter((self.rows[word] for words in found for word in words), np.int64, counts.sum())
+        rows = np.fromiter((self.rows[word] for words in found for word in words), np.int32, counts.sum())
         text, first = windows(counts)
         within = first[:, None] + np.arange(WINDOW)
         real = within < counts[text][:, None]
         place = np.where(real, within + (np.cumsum(counts) - counts)[text][:, None], 0)
-        return text, np.where(real, np.append(rows, 0)[place], 0), real
+        return text, np.where(real, np.append(rows, np.int32(0))[place], np.int32(0)), real
 
     def logits(self, at: np.ndarray, real: np.ndarray, block: int = 4096) -> np.ndarray:
         parts = [slice(i, i + block) for i in range(0, len(at), block)]
