@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,9 +49,15 @@ class PieceIds(dict):
         return [b"".join([head, *map(self.__getitem__, pieces[1:])]) for head, pieces in zip(first, split, strict=True)]
 
 
+@lru_cache(maxsize=2)
+def known_pieces(definition: str) -> PieceIds:
+    """The pieces that this Python process has met so far, in whichever task."""
+    return PieceIds(definition)
+
+
 def _tokenizer(definition: str):
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, end = PieceIds(definition), np.array([END], "<u4").tobytes()
+        known, end = known_pieces(definition), np.array([END], "<u4").tobytes()
         for batch in portions(batches):
             ids = [found + end for found in known.of(batch.column("text").to_pylist())]
             # Vocabularies of up to 65,536 entries fit in two bytes; the rest is stored as it is.
