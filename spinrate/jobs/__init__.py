@@ -19,6 +19,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from spinrate.plans.maintenance import StateTables
+from spinrate.sources.named import NamedTables
 from spinrate.sources.parquet import read_named_table
 
 _default_run_date: date | None = None
@@ -70,6 +71,11 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/spinrate/{job}/{uuid.uuid4().hex}"
 
 
+def named_tables(spark: SparkSession, root: str | None = None) -> NamedTables:
+    """Where jobs publish the tables they rebuild, by default below the shared folder."""
+    return NamedTables(spark, root or f"{shared_dir(spark)}/spinrate/tables")
+
+
 def reference_sql(name: str, as_of: date | None = None) -> str:
     """The SQL statement of what job ``name`` returns, over tables registered by name."""
     text = resources.files("spinrate.jobs").joinpath("sql", f"{name}.sql").read_text()

@@ -210,8 +210,14 @@ def apply_station_changes(spark: SparkSession, tables_dir: str, as_of: date | No
 
 
 def daily_run_summary(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
-    """Rows matched by each of the four steps of a run."""
-    return maintenance.step_match_counts(state_tables(spark, tables_dir), run_date(as_of))
+    """What became of each of the four steps of a run, and how many rows it matched.
+
+    The run carries on past a failed step and publishes into a folder of its own.
+    """
+    tables, as_of = state_tables(spark, tables_dir), run_date(as_of)
+    store = SnapshotStore(spark, job_dir(spark, "daily_run_summary"))
+    result = runner.run_daily(tables, as_of, store, check=False, on_error="continue")
+    return maintenance.step_match_counts(tables, as_of, result.failed_steps)
 
 
 def state_change_set(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:

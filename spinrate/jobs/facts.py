@@ -1,14 +1,17 @@
-"""Jobs over the fact table and the raw event feed."""
+"""Jobs over the fact table and the raw event feed.
+
+Jobs that rebuild a table publish it under its name in ``named_tables(spark,
+root)``, where ``read`` finds the newest version; the tables in ``tables_dir``
+stay as they are.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from spinrate.jobs import job_dir, load, run_date, table_path
+from spinrate.jobs import job_dir, load, named_tables, run_date, table_path
 from spinrate.operators import audit, events, facts
 from spinrate.operators.keyed import unmatched_detail
 from spinrate.schema import LISTENER_KEY
@@ -19,21 +22,6 @@ from spinrate.sources.parquet import (
 )
 
 
-def _write_split(spark: SparkSession, clean: DataFrame, quarantined: DataFrame, job: str) -> DataFrame:
-    """Write clean and quarantined rows in one pass, as two partitions of one folder.
-
-    Both sides come from the same judged rows; writing them in one query
-    lets Spark compute those rows once. Returns the quarantined rows.
-    """
-    root = job_dir(spark, job)
-    both = (clean.withColumn("reason", F.lit(None).cast("string")).withColumn("outcome", F.lit("clean"))
-            .unionByName(quarantined.withColumn("outcome", F.lit("quarantined"))))
-    both.write.partitionBy("outcome").mode("errorifexists").parquet(root)
-    schema = T.StructType(quarantined.schema.fields + [T.StructField("outcome", T.StringType(), True)])
-    return (spark.read.schema(schema).parquet(root).filter(F.col("outcome") == "quarantined")
-            .drop("outcome"))
-
-
 def _written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     path = job_dir(spark, job)
     df.write.mode("errorifexists").parquet(path)
@@ -45,7 +33,7 @@ def build_listen_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.build_listen_counts(load(spark, tables_dir, "listen_log"))
 
 
-def merge_listen_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_listen_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The fact table with freshly built day rows upserted by bucket, written in one step.
 
     The new rows are staged first, so building them from the feed happens
@@ -54,25 +42,32 @@ def merge_listen_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     new_rows = _written(spark, events.build_listen_counts(load(spark, tables_dir, "listen_log")),
                         "merge_listen_counts_new")
     merged = facts.merge_listen_counts(load(spark, tables_dir, "listen_counts"), new_rows)
-    return _written(spark, merged, "merge_listen_counts")
+    return named_tables(spark, root).replace("listen_counts", merged)
 
 
-def compact_listen_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def compact_listen_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """One fact row per bucket, repeated rows added up, written as the new fact table."""
-    return _written(spark, facts.compact_listen_counts(load(spark, tables_dir, "listen_counts")),
-                    "compact_listen_counts")
+    compacted = facts.compact_listen_counts(load(spark, tables_dir, "listen_counts"))
+    return named_tables(spark, root).replace("listen_counts", compacted)
 
 
-def purge_expired_facts(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+def purge_expired_facts(spark: SparkSession, tables_dir: str, as_of: date | None = None,
+                        root: str | None = None) -> DataFrame:
     """The fact table without daily rows older than the rollover window, rewritten."""
-    return _written(spark, facts.purge_expired_facts(load(spark, tables_dir, "listen_counts"), run_date(as_of)),
-                    "purge_expired_facts")
+    kept = facts.purge_expired_facts(load(spark, tables_dir, "listen_counts"), run_date(as_of))
+    return named_tables(spark, root).replace("listen_counts", kept)
+
 
+def validate_listen_counts(spark: SparkSession, tables_dir: str, as_of: date | None = None,
+                           root: str | None = None) -> DataFrame:
+    """Quarantined fact rows with their reason.
 
-def validate_listen_counts(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
-    """Quarantined fact rows with their reason; clean rows go to their own table."""
+    Published as ``quarantined_listen_counts``, and the clean rows as ``valid_listen_counts``.
+    """
     clean, quarantined = facts.validate_listen_counts(load(spark, tables_dir, "listen_counts"), run_date(as_of))
-    return _write_split(spark, clean, quarantined, "validate_listen_counts")
+    tables = named_tables(spark, root)
+    tables.replace("valid_listen_counts", clean)
+    return tables.replace("quarantined_listen_counts", quarantined)
 
 
 def orphan_listen_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,17 +91,18 @@ def weekly_grain_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.weekly_grain_check(load(spark, tables_dir, "listen_counts"))
 
 
-def rebuild_track_totals(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+def rebuild_track_totals(spark: SparkSession, tables_dir: str, as_of: date | None = None,
+                         root: str | None = None) -> DataFrame:
     """Track context rebuilt from the facts and written as the new table."""
-    return _written(spark, facts.rebuild_track_totals(load(spark, tables_dir, "listen_counts"), run_date(as_of)),
-                    "rebuild_track_totals")
+    totals = facts.rebuild_track_totals(load(spark, tables_dir, "listen_counts"), run_date(as_of))
+    return named_tables(spark, root).replace("track_totals", totals)
 
 
-def rebuild_track_listener_totals(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+def rebuild_track_listener_totals(spark: SparkSession, tables_dir: str, as_of: date | None = None,
+                                  root: str | None = None) -> DataFrame:
     """Track-listener context rebuilt from the facts and written as the new table."""
-    return _written(spark, facts.rebuild_track_listener_totals(load(spark, tables_dir, "listen_counts"),
-                                                               run_date(as_of)),
-                    "rebuild_track_listener_totals")
+    totals = facts.rebuild_track_listener_totals(load(spark, tables_dir, "listen_counts"), run_date(as_of))
+    return named_tables(spark, root).replace("track_listener_totals", totals)
 
 
 def station_counters_from_facts(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
@@ -131,10 +127,15 @@ def dedup_listen_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(spark, events.dedup_listen_log(load(spark, tables_dir, "listen_log")), "dedup_listen_log")
 
 
-def quarantine_listen_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined event occurrences with a reason; clean events go to their own table."""
+def quarantine_listen_log(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Quarantined event occurrences with a reason.
+
+    Published as ``quarantined_listen_log``, and the clean events as ``valid_listen_log``.
+    """
     clean, quarantined = events.quarantine_listen_log(load(spark, tables_dir, "listen_log"))
-    return _write_split(spark, clean, quarantined, "quarantine_listen_log")
+    tables = named_tables(spark, root)
+    tables.replace("valid_listen_log", clean)
+    return tables.replace("quarantined_listen_log", quarantined)
 
 
 def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,13 +149,25 @@ def frozen_listener_rows(spark: SparkSession, tables_dir: str, as_of: date | Non
                                       load(spark, tables_dir, "listen_counts"), run_date(as_of))
 
 
-def seed_missing_listener_state(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
-    """New listener rows for keys with recent facts and no state row."""
-    return audit.seed_missing_listener_state(load(spark, tables_dir, "listener_state"),
-                                             load(spark, tables_dir, "listen_counts"), run_date(as_of))
+def _appended(spark: SparkSession, tables_dir: str, name: str, new_rows: DataFrame, root: str | None) -> DataFrame:
+    """Publish the given table ``name`` with ``new_rows`` added. Only these are written, and returned."""
+    tables = named_tables(spark, root)
+    folder = tables.write(name, new_rows)
+    tables.publish(name, table_path(tables_dir, name), folder)
+    return spark.read.schema(new_rows.schema).parquet(folder)
+
+
+def seed_missing_listener_state(spark: SparkSession, tables_dir: str, as_of: date | None = None,
+                                root: str | None = None) -> DataFrame:
+    """New listener rows for keys with recent facts and no state row, appended to ``listener_state``."""
+    new_rows = audit.seed_missing_listener_state(load(spark, tables_dir, "listener_state"),
+                                                 load(spark, tables_dir, "listen_counts"), run_date(as_of))
+    return _appended(spark, tables_dir, "listener_state", new_rows, root)
 
 
-def seed_missing_station_state(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
-    """New station rows for station-track pairs with listener rows and no station row."""
-    return audit.seed_missing_station_state(load(spark, tables_dir, "station_track_state"),
-                                            load(spark, tables_dir, "listener_state"), run_date(as_of))
+def seed_missing_station_state(spark: SparkSession, tables_dir: str, as_of: date | None = None,
+                               root: str | None = None) -> DataFrame:
+    """New station rows for station-track pairs with listener rows, appended to ``station_track_state``."""
+    new_rows = audit.seed_missing_station_state(load(spark, tables_dir, "station_track_state"),
+                                                load(spark, tables_dir, "listener_state"), run_date(as_of))
+    return _appended(spark, tables_dir, "station_track_state", new_rows, root)

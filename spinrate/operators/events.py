@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spinrate.functions.actions import is_counted_action, normalized_action
 from spinrate.functions.dates import MICROS_PER_HOUR, arrived_after, end_of_utc_day_plus, utc_date
+from spinrate.operators.copies import repeated
 from spinrate.schema import ACTION_MEASURE, FACT_MEASURES, LISTENER_KEY, LISTEN_LOG_SCHEMA
 
 LOG_COLUMNS = [f.name for f in LISTEN_LOG_SCHEMA.fields]
@@ -97,10 +98,9 @@ def quarantine_listen_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
         .otherwise(F.col("__n"))
     )
     quarantined = (
-        rows.withColumn("__q", quarantined_n)
-        .filter(F.col("__q") > 0)
-        .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__q").cast("int"))))
-        .select(*LOG_COLUMNS, F.coalesce(F.col("__rule"), F.lit("repeated_delivery")).alias("reason"))
+        repeated(rows.select(*LOG_COLUMNS, F.coalesce(F.col("__rule"), F.lit("repeated_delivery")).alias("reason"),
+                             quarantined_n.alias("__surplus")), F.col("__surplus"))
+        .drop("__surplus")
     )
     clean = rows.filter(F.col("__rule").isNull() & F.col("__is_first")).select(*LOG_COLUMNS)
     return clean, quarantined

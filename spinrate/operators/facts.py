@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinrate.functions.dates import age_days_at_most, days_before
+from spinrate.operators.copies import repeated
 from spinrate.operators.counters import recent_buckets, trailing_sums
 from spinrate.schema import (
     BUCKET_KEY,
@@ -77,33 +78,40 @@ def validate_listen_counts(facts: DataFrame, as_of: date) -> tuple[DataFrame, Da
     Rules, first broken wins: ``bad_grain``, ``future_date``,
     ``null_measure``, ``negative_measure``, ``conflicting_key`` (the bucket
     holds two or more different count tuples) and ``repeated_row`` (all but
-    one copy of a row). Exact copies are counted, not collected, so a much
-    repeated row stays one aggregate row until it is expanded on output.
+    one copy of a row).
+
+    One aggregation per bucket tells whether all its rows are equal. If so,
+    one row and a count stand for them; only rows of the other buckets are
+    looked up again.
     """
-    copies = facts.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("__n"))
-    tuples = copies.groupBy(*BUCKET_KEY).agg(F.count(F.lit(1)).alias("__tuples"))
-    rows = copies.join(tuples, list(BUCKET_KEY))
+    constant = F.lit(True)
+    for m in FACT_MEASURES:
+        constant = constant & F.coalesce((F.min(m) == F.max(m)) & (F.count(m) == F.count(F.lit(1))), F.count(m) == 0)
+    buckets = facts.groupBy(*BUCKET_KEY).agg(
+        F.count(F.lit(1)).alias("__n"), constant.alias("__constant"), *[F.min(m).alias(m) for m in FACT_MEASURES])
+
     any_null = F.lit(False)
     any_negative = F.lit(False)
     for m in FACT_MEASURES:
         any_null = any_null | F.col(m).isNull()
         any_negative = any_negative | F.coalesce(F.col(m) < 0, F.lit(False))
     rule = (
-        F.when(~F.col("date_type").isin(*GRAINS), F.lit("bad_grain"))
+        F.when(~F.coalesce(F.col("date_type").isin(*GRAINS), F.lit(False)), F.lit("bad_grain"))
         .when(F.col("startdate") > F.lit(as_of), F.lit("future_date"))
         .when(any_null, F.lit("null_measure"))
         .when(any_negative, F.lit("negative_measure"))
-        .when(F.col("__tuples") > 1, F.lit("conflicting_key"))
-    )
-    rows = rows.withColumn("__rule", rule)
-    q = F.when(F.col("__rule").isNotNull(), F.col("__n")).otherwise(F.col("__n") - 1)
-    quarantined = (
-        rows.withColumn("__q", q).filter(F.col("__q") > 0)
-        .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__q").cast("int"))))
-        .select(*FACT_COLUMNS, F.coalesce(F.col("__rule"), F.lit("repeated_row")).alias("reason"))
     )
-    clean = rows.filter(F.col("__rule").isNull()).select(*FACT_COLUMNS)
-    return clean, quarantined
+    equal = buckets.filter("__constant").withColumn("reason", rule)
+    clean = equal.filter(F.col("reason").isNull()).select(*FACT_COLUMNS)
+    surplus = F.when(F.col("reason").isNull(), F.col("__n") - 1).otherwise(F.col("__n"))
+    several = repeated(
+        equal.select(*FACT_COLUMNS, F.coalesce("reason", F.lit("repeated_row")).alias("reason"), surplus.alias("__surplus")),
+        F.col("__surplus")).drop("__surplus")
+    conflicts = buckets.filter("NOT __constant").select(*[F.col(k).alias(f"__{k}") for k in BUCKET_KEY])
+    same_bucket = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in BUCKET_KEY]
+    conflicting = facts.join(conflicts, same_bucket, "left_semi").select(
+        *FACT_COLUMNS, F.coalesce(rule, F.lit("conflicting_key")).alias("reason"))
+    return clean, several.unionByName(conflicting)
 
 
 def daily_active_listeners(facts: DataFrame) -> DataFrame:

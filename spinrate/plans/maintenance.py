@@ -17,6 +17,7 @@ Plan shape per run (four joins, two fact-side aggregations):
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
@@ -218,8 +219,8 @@ def refresh_stale(tables: StateTables, as_of: date | None = None,
     return listeners, stations
 
 
-def step_match_counts(tables: StateTables, as_of: date) -> DataFrame:
-    """Rows each of the four steps updates, as (step, rows_matched)."""
+def step_match_counts(tables: StateTables, as_of: date, failed: Collection[str] = ()) -> DataFrame:
+    """(step, status, rows_matched) of the four steps: how many rows each updates, none if it is among ``failed``."""
     facts = listener_rollover_values(tables.listen_counts, as_of).select(*LISTENER_KEY)
     rolled_listeners = (
         stale_rows(tables.listener_state, as_of).select(*LISTENER_KEY)
@@ -243,8 +244,9 @@ def step_match_counts(tables: StateTables, as_of: date) -> DataFrame:
     ]
     out = None
     for step, df in parts:
-        counted = df.agg(F.count(F.lit(1)).alias("rows_matched")).select(
-            F.lit(step).alias("step"), F.lit("ok").alias("status"), "rows_matched")
+        status = "failed" if step in failed else "ok"
+        counted = df.filter(F.lit(step not in failed)).agg(F.count(F.lit(1)).alias("rows_matched")).select(
+            F.lit(step).alias("step"), F.lit(status).alias("status"), "rows_matched")
         out = counted if out is None else out.unionByName(counted)
     return out
 
