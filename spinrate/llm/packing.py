@@ -28,9 +28,12 @@ TOKENIZER, SEQUENCE, END = "byte_bpe_50k.json", 1024, 0
 
 
 class PieceIds(dict):
-    """Token ids, as little-endian 32-bit integers, of pieces of text that follow a space. Bounded as ``limit`` says."""
+    """Token ids, as little-endian 32-bit integers, of pieces of text that follow a space.
 
-    def __init__(self, definition: str, limit: int = 400_000):
+    Once ``limit`` pieces are known, further ones aren't kept: frequent pieces are met early.
+    """
+
+    def __init__(self, definition: str, limit: int = 500_000):
         super().__init__()
         self.tokenizer, self.limit = loaded(definition), limit
 
@@ -41,12 +44,12 @@ class PieceIds(dict):
         """The ids of whole texts. Only pieces not met before go through the tokenizer."""
         split = [[text] if INNER_SPACE.search(text) else text.split(" ") for text in texts]
         new = list(set().union(*(pieces[1:] for pieces in split)).difference(self))
-        if len(self) + len(new) > self.limit:
-            self.clear()
-            new = list(set().union(*(pieces[1:] for pieces in split)))
         self.update(zip(new, self.encoded([" " + piece for piece in new]), strict=True))
         first = self.encoded([pieces[0] for pieces in split])
-        return [b"".join([head, *map(self.__getitem__, pieces[1:])]) for head, pieces in zip(first, split, strict=True)]
+        ids = [b"".join([head, *map(self.__getitem__, pieces[1:])]) for head, pieces in zip(first, split, strict=True)]
+        for piece in new[: max(0, len(self) - self.limit)]:
+            del self[piece]
+        return ids
 
 
 @lru_cache(maxsize=2)
