@@ -13,8 +13,9 @@ DAILY_JOBS = [
     "reset_listener_day_counters", "reset_station_day_counters", "zero_fill_listener_counters",
     "station_counter_sums", "station_active_counts", "facts_with_state",
     "station_track_context", "listener_track_context", "station_evidence", "listener_evidence",
-    "wilson_of_totals",     "score_stations", "score_listeners", "score_stations_custom_weights", "score_listeners_custom_weights",
-            "daily_run_summary", ]
+    "wilson_of_totals", "score_stations", "score_listeners", "score_stations_custom_weights", "score_listeners_custom_weights",
+    "daily_run_summary",
+]
 
 
 def run(module, name, spark, tables_dir):
@@ -36,12 +37,13 @@ FACT_JOBS = [
     "validate_listen_counts", "orphan_listen_counts", "daily_active_listeners", "station_daily_totals",
     "weekly_grain_check", "rebuild_track_totals", "rebuild_track_listener_totals",
     "load_listen_counts", "write_partitioned_facts", "dedup_listen_log",
-    "quarantine_listen_log", "late_event_report", "frozen_listener_rows",     "seed_missing_station_state",
+    "quarantine_listen_log", "late_event_report", "frozen_listener_rows", "seed_missing_station_state",
 ]
 
 REPORT_JOBS = [
     "check_state_keys", "station_counter_audit", "week_month_consistency", "top_tracks_per_station",
-    "top_tracks_per_listener", "top_tracks_per_group", "score_histogram", ]
+    "top_tracks_per_listener", "top_tracks_per_group", "score_histogram",
+]
 
 
 @pytest.mark.parametrize("name", FACT_JOBS)
