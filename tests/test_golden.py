@@ -139,3 +139,11 @@ def test_step_match_counts(spark):
     got = {r.step: (r.status, r.rows_matched) for r in step_match_counts(golden_tables(spark), AS_OF).collect()}
     assert got == {"rollover_listeners": ("ok", 4), "rollover_stations": ("ok", 1),
                    "score_stations": ("ok", 1), "score_listeners": ("ok", 3)}
+
+
+def test_a_failed_step_matches_no_rows(spark):
+    from spinrate.plans.maintenance import step_match_counts
+
+    got = {r.step: (r.status, r.rows_matched) for r in step_match_counts(golden_tables(spark), AS_OF, ("score_stations",)).collect()}
+    assert got == {"rollover_listeners": ("ok", 4), "rollover_stations": ("ok", 1),
+                   "score_stations": ("failed", 0), "score_listeners": ("ok", 3)}
