@@ -15,16 +15,22 @@ from spinrate.llm.tables import Workspace, corpus_table
 MIN_SITES = 10
 # A sketch of 2^12 registers has a standard error of 1.6 %; estimates within three of them are checked.
 SKETCH_BITS, MARGIN = 12, 0.05
+# All characters that Unicode counts as white space, and the four ASCII separators. Spark's trim alone takes spaces only.
+WHITE_SPACE = "".join(map(chr, [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
+
+
+def _stripped(line: Column) -> Column:
+    return F.trim(line, F.lit(WHITE_SPACE))
 
 
 def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(_stripped(line))
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
     """(line, doc_id, site) of every line that isn't blank."""
     lines = docs.select("doc_id", F.col(site).alias("site"), F.explode(F.split("text", "\n")).alias("line"))
-    return lines.where(F.trim("line") != "").select(_line_hash(F.col("line")).alias("line"), "doc_id", "site")
+    return lines.where(_stripped(F.col("line")) != "").select(_line_hash(F.col("line")).alias("line"), "doc_id", "site")
 
 
 def spread_lines(docs: DataFrame, space: Workspace, min_sites: int = MIN_SITES, site: str = "source") -> DataFrame:
@@ -55,7 +61,7 @@ def without_boilerplate(docs: DataFrame, space: Workspace, min_sites: int = MIN_
     boilerplate = spread_lines(docs, space, min_sites, site)
     cuts = _lines(docs, site).join(boilerplate, "line").where("doc_id != keeper").groupBy("doc_id").agg(F.collect_set("line").alias("_cuts"))
     lines = F.split("text", "\n")
-    left = F.filter(lines, lambda line: (F.trim(line) == "") | ~F.array_contains("_cuts", _line_hash(line)))
+    left = F.filter(lines, lambda line: (_stripped(line) == "") | ~F.array_contains("_cuts", _line_hash(line)))
     cut = F.col("_cuts").isNotNull() & F.col("text").isNotNull()
     joined = docs.join(cuts, "doc_id", "left").withColumn("_left", F.when(cut, left))
     columns = [F.when(cut, F.array_join("_left", "\n")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in docs.columns]

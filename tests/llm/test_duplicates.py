@@ -85,3 +85,11 @@ def test_boilerplate_goes_from_all_but_its_first_document(documents, space):
     assert (found[11].text, found[11].lines_removed) == ("own 1\n\nend 1", 2)
     assert all(found[40 + i].text == "nine sites" for i in range(30))
     assert (found[81].text, found[None].text, found[82].text) == (None, "regional", "")
+
+
+def test_any_white_space_around_boilerplate_is_ignored(documents, space):
+    around = ["{}", "{}\r", "\t{}", "\u3000{} \r"]
+    docs = documents(*[(i, f"own {i}\r\n\r\n\t\n{around[i % 4].format('All rights reserved')}\nend {i}\r", f"site{i}") for i in range(12)])
+    found = {row.doc_id: (row.text, row.lines_removed) for row in without_boilerplate(docs, space, min_sites=10).collect()}
+    assert found.pop(0) == ("own 0\r\n\r\n\t\nAll rights reserved\nend 0\r", 0)
+    assert found == {i: (f"own {i}\r\n\r\n\t\nend {i}\r", 1) for i in range(1, 12)}
