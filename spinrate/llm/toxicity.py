@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinrate.llm.tables import corpus_table
@@ -23,8 +23,9 @@ from spinrate.llm.words import PLAIN_WORDS, mixed, portions, ragged
 WINDOW, STRIDE = 32, 16
 WORD_SIZE, CHAR_SIZE, STATE = 8, 8, 8
 CHAR_GRAMS = 1 << 16
-# A network learns from so many documents of each class at most, none of them longer than so many characters.
-SAMPLE, SAMPLE_CHARS = 2000, 5_000
+# A network learns from so many documents of each class at most. Of a text longer than all pieces together, it reads
+# so many pieces of so many characters, spread evenly from its start to its end.
+SAMPLE, PIECES, PIECE_CHARS = 2000, 10, 500
 # Inputs are worked out for so many words at a time.
 WORDS_AT_ONCE = 20_000
 THRESHOLD = 0.3
@@ -234,14 +235,25 @@ def train(texts: list[str], labels: list[int], epochs: int = 12, seed: int = 7)
     return network
 
 
+def _excerpt(text: str) -> Column:
+    """The text of this column, or pieces from all over it if it is long. Words cut at the ends of a piece are left out."""
+    starts = F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), lambda i: F.floor(i * (F.length(text) - PIECE_CHARS) / (PIECES - 1)).cast("int") + 1)
+    pieces = F.transform(starts, lambda start: F.regexp_replace(F.substring(text, start, PIECE_CHARS), r"^\S{1,30}\s|\s\S{1,30}$", " "))
+    return F.when(F.length(text) <= PIECES * PIECE_CHARS, F.col(text)).otherwise(F.array_join(pieces, " "))
+
+
 def train_on(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Network:
-    """A network trained on a bounded sample of labelled documents: ``sample`` of each class at most, chosen by a hash of doc_id."""
+    """A network trained on a bounded sample of labelled documents.
+
+    These are ``sample`` of each class at most, chosen by a hash of doc_id and
+    whatever their length. Long texts take part with pieces from all over them.
+    """
     chosen = None
     for value in (0, 1):
         some = labels.where((F.col("toxic") == value) & F.col("doc_id").isNotNull()).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
         chosen = some if chosen is None else chosen.union(some)
-    short = docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text")
-    rows = short.join(F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id").select("doc_id", "text", "toxic").collect()
+    texts = docs.where("text is not null").select("doc_id", "text")
+    rows = texts.join(F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id").select("doc_id", _excerpt("text").alias("text"), "toxic").collect()
     rows.sort()
     return train([row.text for row in rows], [row.toxic for row in rows])
 
