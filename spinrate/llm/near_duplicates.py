@@ -99,8 +99,8 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(content[:, half], owner, mixed(shingle + np.uint64(half)) * times.astype(np.uint64))
         same = [row.tobytes() for row in content]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(same, pa.binary()), pa.FixedSizeListArray.from_arrays(pa.array(signed(bands.ravel())), BANDS).cast(pa.list_(pa.int64()))],
-            names=["doc_id", "content", "bands"],
+            [batch.column("doc_id"), batch.column("version"), pa.array(same, pa.binary()), pa.FixedSizeListArray.from_arrays(pa.array(signed(bands.ravel())), BANDS).cast(pa.list_(pa.int64()))],
+            names=["doc_id", "version", "content", "bands"],
         )
 
 
@@ -125,7 +125,7 @@ def _elements(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner, shingle, times = _bags(batch.column("text").to_pylist(), hashes)
         owner, element = np.repeat(owner, times), mixed(np.repeat(shingle, times) + ragged(times).astype(np.uint64))
         size = np.bincount(owner, minlength=batch.num_rows)[owner]
-        yield pa.RecordBatch.from_arrays([pa.array(batch.column("doc_id").to_numpy()[owner]), pa.array(signed(element)), pa.array(size)], names=["node", "element", "size"])
+        yield pa.RecordBatch.from_arrays([pa.array(batch.column("node").to_numpy()[owner]), pa.array(signed(element)), pa.array(size)], names=["node", "element", "size"])
 
 
 def similar_candidates(texts: DataFrame, nodes: DataFrame, space: Workspace, threshold: float) -> DataFrame:
@@ -137,7 +137,7 @@ def similar_candidates(texts: DataFrame, nodes: DataFrame, space: Workspace, thr
     much they can share in total. Texts that differ in many places begin with
     elements of their own and meet no other, however many they are.
     """
-    elements = texts.join(nodes.select(F.col("node").alias("doc_id")), "doc_id").select("doc_id", "text").mapInArrow(_elements, "node bigint, element bigint, size bigint")
+    elements = texts.join(nodes.select("node"), "node").select("node", "text").mapInArrow(_elements, "node bigint, element bigint, size bigint")
     elements = space.keep(elements, "elements")
     common = elements.groupBy("element").agg(F.count("*").alias("holders"))
     order = Window.partitionBy("node").orderBy("holders", "element")
@@ -166,29 +166,14 @@ def connected(links: DataFrame, space: Workspace) -> DataFrame:
             return labels
 
 
-def near_duplicates(docs: DataFrame, space: Workspace, threshold: float = 0.8) -> DataFrame:
-    """The class of near duplicates of each document: (doc_id, group_id), one row per row of ``docs``.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Two
-    texts are linked if the weighted Jaccard similarity of their five-word
-    shingles (lower case, no punctuation) reaches ``threshold``; classes are
-    the connected components, named by their smallest doc_id. Texts without
-    any word are copies of each other; a row with a null text or doc_id is
-    alone (``group_id`` is its doc_id). Repeated rows fall into one class. An
-    empty table gives an empty result.
-
-    Equal documents are reduced to one before any join. In each bucket of a
-    band, members are compared with one leader, the member with the most
-    company over all bands. Those that stay apart from it may still be similar
-    to another member; ``similar_candidates`` finds such pairs exactly. So each
-    similar pair that shares a bucket ends up connected, and no bucket is
-    expanded into all its pairs.
-    """
-    texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    sketched = space.keep(texts.mapInArrow(_sketch, "doc_id bigint, content binary, bands array<bigint>"), "sketches")
-    copies = sketched.groupBy("content").agg(F.min("doc_id").alias("node"))
-    copies = space.keep(copies, "copies")
-    own = sketched.join(copies, "content").where("doc_id = node").dropDuplicates(["node"])
+def _classes(docs: DataFrame, space: Workspace, threshold: float) -> DataFrame:
+    """(doc_id, version, first) per row of ``docs``: the hash of its text, and the smallest (doc_id, version) of its class."""
+    versions = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    texts = versions.where("doc_id is not null and text is not null")
+    sketched = space.keep(texts.mapInArrow(_sketch, "doc_id bigint, version bigint, content binary, bands array<bigint>"), "sketches")
+    copies = sketched.groupBy("content").agg(F.min(F.struct("doc_id", "version")).alias("first"))
+    copies = space.keep(copies.withColumn("node", F.monotonically_increasing_id()), "copies")
+    own = sketched.join(copies, "content").where("doc_id = first.doc_id and version = first.version").dropDuplicates(["node"])
     entries = own.select("node", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("company")).where("company > 1")
     entries = space.keep(entries.join(shared, "bucket"), "entries")
@@ -197,8 +182,8 @@ def near_duplicates(docs: DataFrame, space: Workspace, threshold: float = 0.8) -
     members = space.keep(entries.join(leaders, "bucket").select("bucket", "node", (-F.col("most.col2")).alias("leader")), "members")
 
     # Merged at every size: whether few or many documents are wanted, each text moves once.
-    wanted = members.select(F.col("node").alias("doc_id")).distinct()
-    known = space.keep(texts.join(wanted.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "texts")
+    wanted = copies.join(members.select("node").distinct(), "node").select("first.*", "node")
+    known = space.keep(texts.join(wanted.hint("merge"), ["doc_id", "version"]).dropDuplicates(["doc_id", "version"]).select("node", "text"), "texts")
 
     def compared(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that are similar enough."""
@@ -215,25 +200,50 @@ def near_duplicates(docs: DataFrame, space: Workspace, threshold: float = 0.8) -
     more = compared(similar_candidates(known, space.keep(nodes, "nodes"), space, threshold))
     if not more.isEmpty():
         labels = connected(links.union(more), space)
-    classes = copies.join(labels, "node", "left").select("content", F.coalesce("label", "node").alias("group_id"))
-    grouped = sketched.select("doc_id", "content").join(classes, "content").select("doc_id", "group_id")
-    alone = docs.where("doc_id is null or text is null").select("doc_id", F.col("doc_id").alias("group_id"))
+    linked = copies.join(labels, "node")
+    names = linked.groupBy("label").agg(F.min("first").alias("name"))
+    names = linked.join(names, "label").select("node", "name")
+    classes = copies.join(names, "node", "left").select("content", F.coalesce("name", "first").alias("first"))
+    grouped = sketched.select("doc_id", "version", "content").join(classes, "content").select("doc_id", "version", "first")
+    alone = versions.where("doc_id is null or text is null").select("doc_id", "version", F.struct("doc_id", "version").alias("first"))
     return grouped.union(alone)
 
 
+def near_duplicates(docs: DataFrame, space: Workspace, threshold: float = 0.8) -> DataFrame:
+    """The class of near duplicates of each document: (doc_id, group_id), one row per row of ``docs``.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Two
+    texts are linked if the weighted Jaccard similarity of their five-word
+    shingles (lower case, no punctuation) reaches ``threshold``; classes are
+    the connected components, named by their smallest doc_id. Texts without
+    any word are copies of each other; a row with a null text or doc_id is
+    alone (``group_id`` is its doc_id). Repeated rows fall into one class; rows
+    that share a doc_id but not their text are compared each on its own. An
+    empty table gives an empty result.
+
+    Equal documents are reduced to one before any join. In each bucket of a
+    band, members are compared with one leader, the member with the most
+    company over all bands. Those that stay apart from it may still be similar
+    to another member; ``similar_candidates`` finds such pairs exactly. So each
+    similar pair that shares a bucket ends up connected, and no bucket is
+    expanded into all its pairs.
+    """
+    return _classes(docs, space, threshold).select("doc_id", F.col("first.doc_id").alias("group_id"))
+
+
 def without_near_duplicates(docs: DataFrame, space: Workspace, threshold: float = 0.8) -> DataFrame:
     """``docs`` with one document, that of the smallest doc_id, of each class of near duplicates.
 
-    Rows with a null doc_id stay; of rows that repeat a doc_id, one stays.
+    Rows with a null doc_id stay; of rows that repeat a doc_id and its text, one stays.
     """
-    groups = near_duplicates(docs, space, threshold)
-    dropped = space.keep(groups.where("doc_id != group_id").select("doc_id").distinct(), "dropped")
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    repeated = space.keep(repeated, "repeated")
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    key = ["doc_id", "_version"]
+    rows = _classes(docs, space, threshold).withColumnRenamed("version", "_version")
+    dropped = space.keep(rows.where("doc_id != first.doc_id or _version != first.version").select(key).distinct(), "dropped")
+    repeated = space.keep(rows.where("doc_id is not null").groupBy(key).count().where("count > 1").select(key), "repeated")
+    kept = docs.withColumn("_version", F.xxhash64("text")).join(dropped, key, "left_anti")
     if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+        return kept.select(docs.columns)
+    return kept.join(repeated, key, "left_anti").select(docs.columns).union(kept.join(repeated, key, "left_semi").dropDuplicates(key).select(docs.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

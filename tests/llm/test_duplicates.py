@@ -93,3 +93,10 @@ def test_any_white_space_around_boilerplate_is_ignored(documents, space):
     found = {row.doc_id: (row.text, row.lines_removed) for row in without_boilerplate(docs, space, min_sites=10).collect()}
     assert found.pop(0) == ("own 0\r\n\r\n\t\nAll rights reserved\nend 0\r", 0)
     assert found == {i: (f"own {i}\r\n\r\n\t\nend {i}\r", 1) for i in range(1, 12)}
+
+
+def test_near_duplicates_of_texts_that_share_an_id(documents, space):
+    one, two, three = (" ".join(prose(seed, 100)) for seed in (21, 22, 23))
+    docs = documents((1, one), (5, one), (5, two), (5, two), (5, three), (8, two + " more"), (9, three + " more"))
+    assert sorted(map(tuple, near_duplicates(docs, space).collect())) == [(1, 1), (5, 1), (5, 5), (5, 5), (5, 5), (8, 5), (9, 5)]
+    assert sorted((row.doc_id, row.text) for row in without_near_duplicates(docs, space).collect()) == sorted([(1, one), (5, two), (5, three)])
