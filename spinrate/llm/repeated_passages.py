@@ -57,7 +57,8 @@ def _anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches):
         texts = _Texts(batch.column("text").to_pylist(), hashes)
         start, found = texts.anchors()
-        yield _rows(batch.column("doc_id").to_numpy()[texts.owner[start]], found)
+        rows = _rows(batch.column("doc_id").to_numpy()[texts.owner[start]], found)
+        yield rows.append_column("content", pa.array(batch.column("content").to_numpy()[texts.owner[start]]))
 
 
 def _isin(values: np.ndarray, owner: np.ndarray, lists: pa.Array) -> np.ndarray:
@@ -125,25 +126,24 @@ def without_repeats(docs: DataFrame, space: Workspace) -> DataFrame:
     takes part in the window comparison.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    known = texts.where("doc_id is not null")
+    known = texts.where("doc_id is not null").withColumn("content", F.xxhash64("text"))
 
     # Copies of a text in an earlier document.
-    contents = known.select("doc_id", F.xxhash64("text").alias("a"), F.unhex(F.md5("text")).alias("b"))
-    firsts = contents.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    copies = contents.join(firsts, ["a", "b"]).where("doc_id > first").select("doc_id", "a").distinct()
+    contents = known.select("doc_id", "content", F.unhex(F.md5("text")).alias("b"))
+    firsts = contents.groupBy("content", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    copies = contents.join(firsts, ["content", "b"]).where("doc_id > first").select("doc_id", "content").distinct()
     copies = space.keep(copies, "copies")
 
-    anchors = known.mapInArrow(_anchors, "doc_id bigint, hash bigint")
+    anchors = known.mapInArrow(_anchors, "doc_id bigint, hash bigint, content bigint")
     shared = anchors.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("hash")
-    hits = anchors.join(shared, "hash").groupBy("doc_id").agg(F.collect_set("hash").alias("anchors"))
-    hits = space.keep(hits.join(copies.select("doc_id").distinct(), "doc_id", "left_anti"), "anchors")
+    hits = anchors.join(shared, "hash").groupBy("doc_id", "content").agg(F.collect_set("hash").alias("anchors"))
+    hits = space.keep(hits.join(copies, ["doc_id", "content"], "left_anti"), "anchors")
 
-    windows = space.keep(known.join(hits, "doc_id").select("doc_id", "text", "anchors").mapInArrow(_windows, "doc_id bigint, hash bigint"), "windows")
+    windows = space.keep(known.join(hits, ["doc_id", "content"]).select("doc_id", "text", "anchors").mapInArrow(_windows, "doc_id bigint, hash bigint"), "windows")
     earliest = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("hash", "first")
     repeats = windows.join(earliest, "hash").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("hash").alias("repeats"))
 
-    marked = copies.select("doc_id", F.col("a").alias("content"))
-    joined = texts.join(repeats, "doc_id", "left").join(marked.groupBy("doc_id").agg(F.collect_set("content").alias("copied")), "doc_id", "left")
+    joined = texts.join(repeats, "doc_id", "left").join(copies.groupBy("doc_id").agg(F.collect_set("content").alias("copied")), "doc_id", "left")
     copy = F.coalesce(F.array_contains("copied", F.xxhash64("text")), F.lit(False))
     return joined.select("doc_id", "text", "repeats", copy.alias("copy")).mapInArrow(_keep, "doc_id bigint, text string, n_words bigint, n_removed bigint")
 

@@ -100,3 +100,10 @@ def test_near_duplicates_of_texts_that_share_an_id(documents, space):
     docs = documents((1, one), (5, one), (5, two), (5, two), (5, three), (8, two + " more"), (9, three + " more"))
     assert sorted(map(tuple, near_duplicates(docs, space).collect())) == [(1, 1), (5, 1), (5, 5), (5, 5), (5, 5), (8, 5), (9, 5)]
     assert sorted((row.doc_id, row.text) for row in without_near_duplicates(docs, space).collect()) == sorted([(1, one), (5, two), (5, three)])
+
+
+def test_repeats_of_a_text_that_shares_its_id_with_a_copy(documents, space):
+    one, two, own = (" ".join(prose(seed, 80)) for seed in (31, 32, 33))
+    docs = documents((1, one), (5, one), (5, two), (9, f"{own} {two}"))
+    found = {(row.doc_id, row.text) for row in without_repeats(docs, space).collect()}
+    assert found == {(1, one), (5, ""), (5, two), (9, own)}
