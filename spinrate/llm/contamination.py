@@ -11,6 +11,7 @@ really contains decides.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -27,14 +28,31 @@ HASHES = 48
 PASS_BYTES = 32_000_000
 # An odd multiplier for each hash function.
 MULTIPLIERS = mixed(np.arange(1, HASHES + 1, dtype=np.uint64) * GOLDEN) | np.uint64(1)
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese put no spaces between words.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+
+
+def _spaced(text: str) -> str:
+    """The text with each character of a script without spaces as a word of its own."""
+    return text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)
 
 
 class ItemIndex:
-    """The distinct shingles of each item, and its MinHash values by size class."""
+    """The distinct shingles of each item, and its MinHash values by size class.
+
+    ``short`` has the items of fewer words than a shingle: by their number of
+    words, the ids of each word sequence's hash.
+    """
 
     def __init__(self, items: list[tuple[int, str]]):
-        owner, shingle, counts = shingles([text for _, text in items], WordHashes())
-        whole = counts[owner] >= SHINGLE_WORDS  # shorter items have no shingle that a document could contain
+        texts, hashes = [_spaced(text) for _, text in items], WordHashes()
+        owner, shingle, counts = shingles(texts, hashes)
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for size in range(1, SHINGLE_WORDS):
+            of = np.flatnonzero(counts == size)
+            for number, value in zip(of.tolist(), shingles([texts[i] for i in of], hashes, size)[1].tolist(), strict=True):
+                self.short.setdefault(size, {}).setdefault(value, []).append(items[number][0])
+        whole = counts[owner] >= SHINGLE_WORDS
         owner, shingle = owner[whole], shingle[whole]
         self.ids, self.sets = [], []
         values: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
@@ -88,8 +106,14 @@ def _search(index, threshold: float):
         hashes, known = WordHashes(), index.value
         for batch in portions(batches):
             ids = batch.column("doc_id").to_pylist()
-            owner, shingle, _ = shingles(batch.column("text").to_pylist(), hashes)
+            texts = [_spaced(text) for text in batch.column("text").to_pylist()]
+            owner, shingle, _ = shingles(texts, hashes)
             found = []
+            for size, items in known.short.items():
+                of, value, _ = shingles(texts, hashes, size)
+                at = np.isin(value, np.fromiter(items, np.uint64, len(items)))
+                for text, same in set(zip(of[at].tolist(), value[at].tolist(), strict=True)):
+                    found.extend({"doc_id": ids[text], "item_id": item, "containment": 1.0} for item in items[same])
             for text, item in sorted(known.candidates(owner, shingle)):
                 own = shingle[np.searchsorted(owner, text) : np.searchsorted(owner, text, "right")]
                 share = float(np.isin(known.sets[item], own).mean())
@@ -105,9 +129,10 @@ def contained_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -
 
     ``containment`` is the share of the item's distinct five-word shingles
     (lower case, no punctuation) that occur in the document, ``threshold`` or
-    more. ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id``
+    more. Items of fewer than five words must occur word for word. In scripts
+    without spaces, each character is a word. ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id``
     and ``text``; other columns are ignored. Rows with a null id or text and
-    items of fewer than five words match nothing. Rows that repeat an id count
+    items without any word match nothing. Rows that repeat an id count
     as one, with their highest containment. An empty table gives no rows.
 
     Documents are only scanned, never shuffled. Items are held by every task
