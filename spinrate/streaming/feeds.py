@@ -6,8 +6,10 @@ and neither loses nor double-counts rows.
 
 Counts over the event feed are kept by period, a UTC day or hour. On-time
 events are stored as they arrive. A period closes when the feed's arrivals
-have passed the period's deadline; then its events are counted once and the
-counts appended. The result is the closed periods plus a count of the open
+have passed the period's deadline; then its events are counted and the counts
+appended. If a later batch still brings on-time events of a closed period, as
+files that overlap in arrival time do, the period is counted anew, and its
+newest counts stand. The result is the closed periods plus a count of the open
 ones, so an event whose clock runs ahead is simply in a period that stays open
 for longer, and all its copies meet there.
 """
@@ -141,7 +143,7 @@ class PeriodCounts:
 
     ``deadline`` gives the last arrival, in epoch microseconds, that counts
     for an event's period; ``count`` turns distinct events into result rows,
-    each of one period.
+    each of one period, and keeps its ``deadline``, which tells periods apart.
     """
 
     root: str
@@ -166,18 +168,23 @@ class PeriodCounts:
         _write_batch(kept, f"{self.root}/events", "day")
         before = self._arrived(files, batch_id)
         now = max(before, batch.agg(F.max(F.unix_micros("received_ts"))).first()[0] or 0)
-        closed = self._events(spark).filter((F.col("deadline") >= before) & (F.col("deadline") < now))
+        events = self._events(spark)
+        again = events.filter((F.col(BATCH) == batch_id) & (F.col("deadline") < before)).select("deadline").distinct().collect()
+        closes = (F.col("deadline") >= before) & (F.col("deadline") < now)
+        closed = events.filter(closes | F.col("deadline").isin([row.deadline for row in again]))
         counted = self.count(closed.dropDuplicates(["event_id"]))
         _write_batch(counted.withColumn(BATCH, F.lit(batch_id)), f"{self.root}/closed")
         if not files.exists(f"{self.root}/arrived/{batch_id:020d}"):
             files.write_text(f"{self.root}/arrived/{batch_id:020d}", str(now))
 
     def result(self, spark: SparkSession) -> DataFrame:
-        """The closed periods as they were appended, and the open ones as they stand."""
+        """The closed periods as they were last counted, and the open ones as they stand."""
         still_open = self._events(spark).filter(F.col("deadline") >= self._arrived(HadoopPaths(spark)))
         counted = self.count(still_open.dropDuplicates(["event_id"]))
         schema = T.StructType(counted.schema.fields + [T.StructField(BATCH, T.LongType())])
-        return stored_rows(spark, f"{self.root}/closed", schema).drop(BATCH).unionByName(counted)
+        closed = stored_rows(spark, f"{self.root}/closed", schema)
+        newest = closed.groupBy("deadline").agg(F.max(BATCH).alias(BATCH))
+        return closed.join(newest, ["deadline", BATCH], "left_semi").drop(BATCH).unionByName(counted).drop("deadline")
 
     def run(self, spark: SparkSession, feed: DataFrame, checkpoint: str) -> DataFrame:
         (feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.add)
@@ -196,8 +203,8 @@ FACT_COLUMNS = [f.name for f in LISTEN_COUNTS_SCHEMA.fields]
 
 def _daily_facts(events: DataFrame) -> DataFrame:
     counts = [F.count_if(normalized_action("action") == F.lit(a)).alias(m) for a, m in ACTION_MEASURE.items()]
-    return (events.groupBy(*LISTENER_KEY, F.col("day").alias("startdate")).agg(*counts)
-            .withColumn("date_type", F.lit("D")).select(*FACT_COLUMNS))
+    return (events.groupBy(*LISTENER_KEY, F.col("day").alias("startdate"), "deadline").agg(*counts)
+            .withColumn("date_type", F.lit("D")).select(*FACT_COLUMNS, "deadline"))
 
 
 def stream_listen_counts(spark: SparkSession, feed_dir: str, paths: StreamPaths,
@@ -213,7 +220,7 @@ def stream_listen_counts(spark: SparkSession, feed_dir: str, paths: StreamPaths,
 
 def _hourly_plays(events: DataFrame) -> DataFrame:
     hour = utc_hour_start("event_ts").alias("window_start")
-    return events.groupBy("group_id", "station_id", hour).agg(F.count(F.lit(1)).alias("plays"))
+    return events.groupBy("group_id", "station_id", hour, "deadline").agg(F.count(F.lit(1)).alias("plays"))
 
 
 def stream_hourly_station_plays(spark: SparkSession, feed_dir: str, paths: StreamPaths,
@@ -233,7 +240,7 @@ DAY_COUNTERS = [counter("day", m) for m in METRICS]
 def _day_counters(events: DataFrame) -> DataFrame:
     counts = [F.count_if(normalized_action("action") == F.lit(a)).alias(counter("day", m))
               for m, a in zip(METRICS, ACTIONS)]
-    return events.groupBy(*LISTENER_KEY).agg(*counts)
+    return events.groupBy(*LISTENER_KEY, "deadline").agg(*counts)
 
 
 def live_day_counters(spark: SparkSession, feed_dir: str, paths: StreamPaths, as_of: date,

@@ -185,3 +185,12 @@ def test_a_day_without_events_gives_no_counters(spark, scratch):
     write_feed(spark, FEED, f"{scratch}/feed", 2)
     got = feeds.live_day_counters(spark, f"{scratch}/feed", feeds.StreamPaths.under(f"{scratch}/out"), date(2020, 1, 1))
     assert got.collect() == []
+
+
+def test_on_time_events_read_after_their_day_closed_are_counted(spark, scratch):
+    folder, paths = f"{scratch}/feed", feeds.StreamPaths.under(f"{scratch}/out")
+    early, late = [ev(1, 0, 1), ev(20, 60 * 24 * 6, 60 * 24 * 6)], [ev(2, 10, 11), ev(3, 20, 21, "skip", user=2)]
+    for rows in (early, late):
+        events(spark, rows).coalesce(1).write.mode("append").parquet(folder)
+        got = feeds.stream_listen_counts(spark, folder, paths)
+    assert sorted(got.collect()) == sorted(build_listen_counts(events(spark, early + late)).collect())
