@@ -210,7 +210,9 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
     error = identity_error(vectors, len(explained)) if whitening else 0.0
     shares = F.lit([float(x) for x in explained]) if len(explained) else F.array().cast("array<double>")
-    long = vectors.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    # In a step of its own, or each vector's deviation would be worked out again for every component.
+    vectors = vectors.withColumn("deviation", deviation)
+    long = vectors.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
     return long.select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(rows).cast("bigint").alias("n"), "deviation",
         "whitened", F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
