@@ -146,6 +146,38 @@ class Network:
         return grad
 
 
+@dataclass
+class Windows:
+    """Windows over texts whose words are held one after another.
+
+    ``rows`` has the table row of each word and ends with that of no word.
+    Window i is one of text ``text[i]``, begins at ``start[i]`` in ``rows``
+    and has ``length[i]`` words.
+    """
+
+    rows: np.ndarray
+    text: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+
+    def taken(self, some: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(table rows of the words, which of them are words) of some windows."""
+        within = np.arange(WINDOW)
+        real = within < self.length[some][:, None]
+        return self.rows[np.where(real, self.start[some][:, None] + within, -1)], real
+
+    @classmethod
+    def of(cls, reader: Reader, texts: list[str], at_once: int = 100) -> Windows:
+        """All windows of many texts, of which only a few at a time are held as words."""
+        parts, before = [], 0
+        for i in range(0, len(texts), at_once):
+            part = reader.arranged(texts[i : i + at_once])
+            parts.append((part.rows[:-1], part.text + i, part.start + before, part.length))
+            before += len(part.rows) - 1
+        rows, *others = (np.concatenate(part) for part in zip(*parts, strict=True))
+        return cls(np.append(rows, np.int32(0)), *others)
+
+
 class Reader:
     """Scores whole texts with a network. Remembers the weighted inputs of words, up to ``limit`` of them."""
 
@@ -157,8 +189,8 @@ class Reader:
         self.rows = {"": 0}
         self.table = {way: x.repeat(1024, axis=0) for way, x in self.network.weighted(np.zeros((1, WORD_SIZE + CHAR_SIZE), np.float32)).items()}
 
-    def arranged(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(text number, table rows of its words, which of them are words) of every window."""
+    def arranged(self, texts: list[str]) -> Windows:
+        """All windows of these texts."""
         found = [PLAIN_WORDS.findall(text.lower()) for text in texts]
         new = set().union(*found).difference(self.rows)
         if len(self.rows) + len(new) > self.limit:
@@ -173,25 +205,30 @@ class Reader:
         counts = np.array([len(words) for words in found], np.int64)
         rows = np.fromiter((self.rows[word] for words in found for word in words), np.int32, counts.sum())
         text, first = windows(counts)
-        within = first[:, None] + np.arange(WINDOW)
-        real = within < counts[text][:, None]
-        place = np.where(real, within + (np.cumsum(counts) - counts)[text][:, None], 0)
-        return text, np.where(real, np.append(rows, np.int32(0))[place], np.int32(0)), real
+        return Windows(np.append(rows, np.int32(0)), text, first + (np.cumsum(counts) - counts)[text], np.minimum(counts[text] - first, WINDOW))
 
-    def logits(self, at: np.ndarray, real: np.ndarray, block: int = 4096) -> np.ndarray:
-        parts = [slice(i, i + block) for i in range(0, len(at), block)]
-        return np.concatenate([self.network.pooled(self.network.states(self.table, at[part]), real[part])[0] for part in parts])
+    def logits(self, found: Windows, block: int = 4096) -> np.ndarray:
+        parts = []
+        for i in range(0, len(found.text), block):
+            at, real = found.taken(slice(i, i + block))
+            parts.append(self.network.pooled(self.network.states(self.table, at), real)[0])
+        return np.concatenate(parts)
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        text, at, real = self.arranged(texts)
+        found = self.arranged(texts)
         worst = np.full(len(texts), -np.inf)
-        np.maximum.at(worst, text, self.logits(at, real))
+        np.maximum.at(worst, found.text, self.logits(found))
         return _sigmoid(worst)
 
 
-def _leaning(sets: list[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
-    """Half the logarithm of how much likelier texts with label 1 are to have each feature, nearer to 0 for rare ones."""
-    count = [np.bincount(np.concatenate([found for found, label in zip(sets, labels, strict=True) if label == value] or [np.empty(0, np.int64)]), minlength=size) for value in (0, 1)]
+def _leaning(sets: Iterable[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
+    """Half the logarithm of how much likelier texts with label 1 are to have each feature, nearer to 0 for rare ones.
+
+    ``sets`` has the features of each text, every one once.
+    """
+    count = np.zeros((2, size), np.int64)
+    for found, label in zip(sets, labels.astype(int), strict=True):
+        count[label, found] += 1
     rate = [(count[value] + 0.5) / ((labels == value).sum() + 1) for value in (0, 1)]
     total = count[0] + count[1]
     return np.log(rate[1] / rate[0]) / 2 * total / (total + 10)
@@ -206,25 +243,29 @@ def train(texts: list[str], labels: list[int], epochs: int = 12, seed: int = 7)
     """
     texts, labels = [*texts, ""], np.array([*labels, 0], np.float32)  # an empty text is clean
     random = np.random.default_rng(seed)
-    sets = [sorted(set(PLAIN_WORDS.findall(text.lower()))) for text in texts]
-    seen = Counter(word for words in sets for word in words)
+    # Found anew each time: held for all texts at once, the words would take many times the space of the texts.
+    vocabularies = lambda: (sorted(set(PLAIN_WORDS.findall(text.lower()))) for text in texts)
+    seen = Counter(word for words in vocabularies() for word in words)
     known = {word: i + 1 for i, word in enumerate(sorted(word for word, count in seen.items() if count >= 3))}
-    words = _leaning([np.unique([known.get(word, 0) for word in words]).astype(np.int64) for words in sets], labels, len(known) + 1)
-    grams = _leaning([np.unique(_grams(words)[0]) for words in sets], labels, CHAR_GRAMS)
+    words = _leaning((np.unique([known.get(word, 0) for word in words]).astype(np.int64) for words in vocabularies()), labels, len(known) + 1)
+    grams = _leaning((np.unique(_grams(words)[0]) for words in vocabularies()), labels, CHAR_GRAMS)
+    del seen
     network = Network.new(known, words, grams, seed)
     moment = {name: [np.zeros_like(value), np.zeros_like(value)] for name, value in network.weights.items()}
     step = 0
     for epoch in range(epochs):
         if epoch % 3 == 0:
             reader = Reader(network, limit=10**9)
-            text, at, real = reader.arranged(texts)
-            words, clean = list(reader.rows), np.flatnonzero(labels[text] == 0)
-            order = np.lexsort([reader.logits(at, real), text])
-            worst = order[np.append(np.flatnonzero(np.diff(text[order])), len(order) - 1)]
+            found = Windows.of(reader, texts)
+            words, clean = list(reader.rows), np.flatnonzero(labels[found.text] == 0)
+            order = np.lexsort([reader.logits(found), found.text])
+            worst = order[np.append(np.flatnonzero(np.diff(found.text[order])), len(order) - 1)]
+            del reader  # it holds the inputs of all words
         chosen = random.permutation(np.concatenate([worst, random.choice(clean, min(len(clean), len(texts) // 2), replace=False)]))
         for part in np.array_split(chosen, max(1, len(chosen) // 128)):
-            used, local = np.unique(at[part], return_inverse=True)
-            grads = network.gradients([words[i] for i in used], local.reshape(at[part].shape), real[part], labels[text[part]])
+            at, real = found.taken(part)
+            used, local = np.unique(at, return_inverse=True)
+            grads = network.gradients([words[i] for i in used], local.reshape(at.shape), real, labels[found.text[part]])
             step += 1
             for name, grad in grads.items():
                 first, second = moment[name]
