@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,51 +20,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinrate.llm.tables import Workspace, corpus_table
-from spinrate.llm.tokens import INNER_SPACE, loaded, tokenizer_json
+from spinrate.llm.tokens import encoder, loaded, tokenizer_json
 from spinrate.llm.words import portions
 
 TOKENIZER, SEQUENCE, END = "byte_bpe_50k.json", 1024, 0
 
 
-class PieceIds(dict):
-    """Token ids, as little-endian 32-bit integers, of pieces of text that follow a space.
-
-    Once ``limit`` pieces are known, further ones aren't kept: frequent pieces are met early.
-    """
-
-    def __init__(self, definition: str, limit: int = 500_000):
-        super().__init__()
-        self.tokenizer, self.limit = loaded(definition), limit
-
-    def encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def of(self, texts: list[str]) -> list[bytes]:
-        """The ids of whole texts. Only pieces not met before go through the tokenizer."""
-        split = [[text] if INNER_SPACE.search(text) else text.split(" ") for text in texts]
-        new = list(set().union(*(pieces[1:] for pieces in split)).difference(self))
-        self.update(zip(new, self.encoded([" " + piece for piece in new]), strict=True))
-        first = self.encoded([pieces[0] for pieces in split])
-        ids = [b"".join([head, *map(self.__getitem__, pieces[1:])]) for head, pieces in zip(first, split, strict=True)]
-        for piece in new[: max(0, len(self) - self.limit)]:
-            del self[piece]
-        return ids
-
-
-@lru_cache(maxsize=2)
-def known_pieces(definition: str) -> PieceIds:
-    """The pieces that this Python process has met so far, in whichever task."""
-    return PieceIds(definition)
+def _width(definition: str) -> int:
+    """Bytes for each id: vocabularies of up to 65,536 entries need two."""
+    return 2 if loaded(definition).get_vocab_size() <= 1 << 16 else 4
 
 
 def _tokenizer(definition: str):
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, end = known_pieces(definition), np.array([END], "<u4").tobytes()
+        encode, kind = encoder(definition), f"<u{_width(definition)}"
         for batch in portions(batches):
-            ids = [found + end for found in known.of(batch.column("text").to_pylist())]
-            # Vocabularies of up to 65,536 entries fit in two bytes; the rest is stored as it is.
-            if known.tokenizer.get_vocab_size() <= 1 << 16:
-                ids = [np.frombuffer(x, "<u4").astype("<u2").tobytes() for x in ids]
+            ids = [np.append(encode(text), END).astype(kind).tobytes() for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return tokenize
@@ -192,9 +162,8 @@ def packed(docs: DataFrame, space: Workspace, definition: str, size: int = SEQUE
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    width = 2 if loaded(definition).get_vocab_size() <= 1 << 16 else 4
     tokens = texts.mapInArrow(_tokenizer(definition), "doc_id bigint, ids binary")
-    tokens = tokens.select("doc_id", "ids", (F.octet_length("ids") / width).cast("bigint").alias("tokens"), F.monotonically_increasing_id().alias("row"))
+    tokens = tokens.select("doc_id", "ids", (F.octet_length("ids") / _width(definition)).cast("bigint").alias("tokens"), F.monotonically_increasing_id().alias("row"))
     tokens = space.keep(tokens, "tokens")
 
     # Rows were numbered by the task that wrote them. Ranks and running totals are taken
