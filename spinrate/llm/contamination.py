@@ -56,8 +56,9 @@ class ItemIndex:
         owner, shingle = owner[whole], shingle[whole]
         self.ids, self.sets = [], []
         values: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-        for number in np.unique(owner):
-            own = np.unique(shingle[owner == number])
+        numbers, starts = np.unique(owner, return_index=True)
+        for number, own in zip(numbers.tolist(), np.split(shingle, starts[1:]), strict=bool(len(numbers))):
+            own = np.unique(own)
             size = 1 << int(len(own) - 1).bit_length()
             values.setdefault(size, []).append(((own[:, None] * MULTIPLIERS).min(axis=0), np.full(HASHES, len(self.ids))))
             self.ids.append(items[number][0])

@@ -171,7 +171,7 @@ def followed(docs: DataFrame) -> DataFrame:
         host = F.create_map(*[F.lit(x) for pair in wanted.items() for x in pair])[F.col("key")]
     places = F.array(F.struct(F.lit(False).alias("guest"), F.col("block").alias("block")), F.struct(F.lit(True).alias("guest"), host.alias("block")))
     rows = docs.select("doc_id", "text", "key", F.explode(places).alias("place")).where("place.block is not null").select("doc_id", "text", "key", "place.*")
-    return rows.repartition(blocks, "block").sortWithinPartitions("block", "guest", F.desc("key"), "text")
+    return rows.repartitionById(blocks, F.col("block")).sortWithinPartitions("block", "guest", F.desc("key"), "text")
 
 
 def _comparer(rarity: np.ndarray):

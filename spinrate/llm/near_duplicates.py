@@ -175,10 +175,11 @@ def _classes(docs: DataFrame, space: Workspace, threshold: float) -> DataFrame:
     copies = space.keep(copies.withColumn("node", F.monotonically_increasing_id()), "copies")
     own = sketched.join(copies, "content").where("doc_id = first.doc_id and version = first.version").dropDuplicates(["node"])
     entries = own.select("node", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("company")).where("company > 1")
+    # What is known of each bucket is written before it is joined, so that a very full one can be dealt to many tasks.
+    shared = space.keep(entries.groupBy("bucket").agg(F.count("*").alias("company")).where("company > 1"), "shared")
     entries = space.keep(entries.join(shared, "bucket"), "entries")
     company = entries.groupBy("node").agg(F.sum("company").alias("total"))
-    leaders = entries.join(company, "node").groupBy("bucket").agg(F.max(F.struct("total", -F.col("node"))).alias("most"))
+    leaders = space.keep(entries.join(company, "node").groupBy("bucket").agg(F.max(F.struct("total", -F.col("node"))).alias("most")), "leaders")
     members = space.keep(entries.join(leaders, "bucket").select("bucket", "node", (-F.col("most.col2")).alias("leader")), "members")
 
     # Merged at every size: whether few or many documents are wanted, each text moves once.

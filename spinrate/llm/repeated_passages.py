@@ -136,11 +136,14 @@ def without_repeats(docs: DataFrame, space: Workspace) -> DataFrame:
 
     anchors = known.mapInArrow(_anchors, "doc_id bigint, hash bigint, content bigint")
     shared = anchors.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("hash")
+    # Written first, as are the earliest windows, so that the rows of a very common hash can be dealt to many tasks in the join.
+    shared = space.keep(shared, "shared")
     hits = anchors.join(shared, "hash").groupBy("doc_id", "content").agg(F.collect_set("hash").alias("anchors"))
     hits = space.keep(hits.join(copies, ["doc_id", "content"], "left_anti"), "anchors")
 
     windows = space.keep(known.join(hits, ["doc_id", "content"]).select("doc_id", "text", "anchors").mapInArrow(_windows, "doc_id bigint, hash bigint"), "windows")
     earliest = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("hash", "first")
+    earliest = space.keep(earliest, "earliest")
     repeats = windows.join(earliest, "hash").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("hash").alias("repeats"))
 
     joined = texts.join(repeats, "doc_id", "left").join(copies.groupBy("doc_id").agg(F.collect_set("content").alias("copied")), "doc_id", "left")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spinrate.llm.tables import Workspace, corpus_table
 
 SPANS = "array<struct<start:bigint,end:bigint>>"
+TOGETHER = 256
 LEDGER = f"blob binary, rule string, version int, spans {SPANS}"
 
 
@@ -41,7 +42,8 @@ def spans_of(text: Column, rule: Rule) -> Column:
     """The rule's matches, leftmost first and not overlapping, as code point positions (end exclusive).
 
     The text between matches and the matches themselves alternate, so their
-    lengths add up to the positions.
+    lengths add up to the positions. Spans are collected in groups of
+    ``TOGETHER`` matches, as each one added copies the group so far.
     """
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(
@@ -57,8 +59,16 @@ def spans_of(text: Column, rule: Rule) -> Column:
         kept = F.length(part["value"]) >= rule.least
         return F.struct(end.cast("bigint").alias("at"), F.when(kept, F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(parts, begin, place, lambda done: done["spans"])
+    def begin(at: Column, kind: str) -> Column:
+        return F.struct(at.cast("bigint").alias("at"), F.array().cast(kind).alias("spans"))
+
+    def place_group(done: Column, first: Column) -> Column:
+        group = F.aggregate(F.slice(parts, first, TOGETHER), begin(done["at"], SPANS), place)
+        # In an array of its own, the group is worked out only once.
+        return F.transform(F.array(group), lambda group: F.struct(group["at"].alias("at"), F.concat(done["spans"], F.array(group["spans"])).alias("spans")))[0]
+
+    firsts = F.sequence(F.lit(1), F.size(parts), F.lit(TOGETHER))
+    return F.aggregate(firsts, begin(F.lit(0), f"array<{SPANS}>"), place_group, lambda done: F.flatten(done["spans"]))
 
 
 def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -100,7 +110,7 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     scans.dropDuplicates(["blob", "rule"]).write.mode("append").parquet(ledger)
 
     rank = F.create_map(*[F.lit(x) for number, rule in enumerate(rules) for x in (rule.name, number)])
-    spans = seen().where(F.size("spans") > 0).select("blob", "rule", F.explode(F.array_distinct("spans")).alias("span")).distinct()
+    spans = seen().where(F.size("spans") > 0).select("blob", "rule", F.explode("spans").alias("span")).distinct()
     found = spans.groupBy("blob").agg(F.array_sort(F.collect_list(F.struct(F.col("span.start").alias("start"), rank[F.col("rule")].alias("rank"), F.col("rule").alias("kind"), F.col("span.end").alias("end")))).alias("findings"))
     empty = F.array().cast("array<struct<start:bigint,rank:int,kind:string,end:bigint>>")
     return versions.select("path", "blob").join(found, "blob", "left").select("path", "blob", F.coalesce("findings", empty).alias("findings"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spinrate.llm.tables import corpus_table
 from spinrate.llm.tokens import loaded, tokenizer_json
-from spinrate.llm.words import portions
+from spinrate.llm.words import LONG_WORD, portions
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -34,7 +34,7 @@ def whole_tokens(definition: str) -> frozenset[str]:
 
 
 class PieceCounts(dict):
-    """Token counts of pieces of text between spaces. Forgets all when it holds ``limit``, to bound memory."""
+    """Token counts of pieces of text between spaces. To bound memory, it keeps no long ones and forgets all when it holds ``limit``."""
 
     def __init__(self, definition: str, whole: frozenset[str], limit: int = 400_000):
         super().__init__()
@@ -42,15 +42,16 @@ class PieceCounts(dict):
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, piece: str) -> int:
-        if len(self) >= self.limit:
-            self.clear()
         if any(special in piece for special in self.added):
             count = len(self.tokenizer.encode(piece, add_special_tokens=False).ids)
         else:
             tokenizer, count = self.tokenizer, 0
             for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(piece)):
                 count += 1 if word in self.whole else len(tokenizer.model.tokenize(word))
-        self[piece] = count
+        if len(piece) <= LONG_WORD:
+            if len(self) >= self.limit:
+                self.clear()
+            self[piece] = count
         return count
 
 

@@ -220,10 +220,12 @@ def archive_pages(pages: DataFrame, path: str) -> None:
     register_warc(pages.sparkSession)
     pages = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     pages = pages.withColumn("digest", F.sha1("payload")).withColumn("size", F.octet_length("payload").cast("bigint"))
-    firsts = pages.groupBy("digest", "size").agg(F.min("page_id").alias("first"))
+    firsts = pages.groupBy("digest", "size").agg(F.min("page_id").alias("first"), F.count("*").alias("holders")).where("holders > 1")
+    # Written first, so that the copies of a very common page can be dealt to many tasks in the join.
+    firsts = Workspace(pages.sparkSession, "warc").keep(firsts.drop("holders"), "firsts")
     revisit = F.col("page_id") != F.col("first")
     name = lambda page: F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("unknown")), F.lit(">"))
-    records = pages.join(firsts, ["digest", "size"]).select(
+    records = pages.join(firsts, ["digest", "size"], "left").select(
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         name(F.col("page_id")).alias("record_id"),
         F.col("url").alias("target_uri"),

@@ -13,20 +13,24 @@ import xxhash
 SHINGLE_WORDS = 5
 # Words as near-duplicate and containment searches compare them: case and punctuation don't count.
 PLAIN_WORDS = re.compile(r"\w+")
+# Texts without spaces can be a single word. Words of more characters are rarely met again.
+LONG_WORD = 64
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordHashes(dict):
-    """64-bit hashes by word. Forgets all of them when it holds ``limit``, to bound memory."""
+    """64-bit hashes by word. To bound memory, it keeps no long words and forgets all when it holds ``limit``."""
 
     def __init__(self, limit: int = 400_000):
         super().__init__()
         self.limit = limit
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= LONG_WORD:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = value
         return value
 
     def of(self, words: list[str]) -> np.ndarray:
