@@ -64,7 +64,8 @@ def validate_listen_counts(spark: SparkSession, tables_dir: str, as_of: date | N
 
     Published as ``quarantined_listen_counts``, and the clean rows as ``valid_listen_counts``.
     """
-    clean, quarantined = facts.validate_listen_counts(load(spark, tables_dir, "listen_counts"), run_date(as_of))
+    clean, quarantined = facts.validate_listen_counts(load(spark, tables_dir, "listen_counts"), run_date(as_of),
+                                                      lambda df: _written(spark, df, "fact_buckets"))
     tables = named_tables(spark, root)
     tables.replace("valid_listen_counts", clean)
     return tables.replace("quarantined_listen_counts", quarantined)
@@ -132,7 +133,8 @@ def quarantine_listen_log(spark: SparkSession, tables_dir: str, root: str | None
 
     Published as ``quarantined_listen_log``, and the clean events as ``valid_listen_log``.
     """
-    clean, quarantined = events.quarantine_listen_log(load(spark, tables_dir, "listen_log"))
+    clean, quarantined = events.quarantine_listen_log(load(spark, tables_dir, "listen_log"),
+                                                      lambda df: _written(spark, df, "event_copies"))
     tables = named_tables(spark, root)
     tables.replace("valid_listen_log", clean)
     return tables.replace("quarantined_listen_log", quarantined)

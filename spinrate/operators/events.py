@@ -8,6 +8,8 @@ times never gathers all its copies in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,17 +74,21 @@ def dedup_listen_log(log: DataFrame) -> DataFrame:
     return first_copies(log)
 
 
-def quarantine_listen_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+def quarantine_listen_log(log: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> tuple[DataFrame, DataFrame]:
     """Split the feed into (clean, quarantined) row occurrences.
 
     Each occurrence takes the first rule it breaks: ``null_user``,
     ``unknown_action``, ``clock_skew`` (received before the event),
     ``too_late`` (more than two days after the end of the event's UTC day)
     and ``repeated_delivery`` (every copy but one earliest-received copy).
-    Quarantined rows carry a ``reason`` column.
+    Quarantined rows carry a ``reason`` column. Rows that an event has for the
+    same arrival are copies, so one and a count stand for them. Both results
+    read these, which ``keep`` may write and read back.
     """
-    copies = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("__n"))
-    earliest = log.groupBy("event_id").agg(F.min("received_ts").alias("__first_ts"))
+    others = [c for c in LOG_COLUMNS if c not in ("event_id", "received_ts")]
+    copies = log.groupBy("event_id", "received_ts").agg(F.any_value(F.struct(*others)).alias("__row"), F.count(F.lit(1)).alias("__n"))
+    copies = keep(copies.select("event_id", "received_ts", "__row.*", "__n"))
+    earliest = copies.groupBy("event_id").agg(F.min("received_ts").alias("__first_ts"))
     rows = copies.join(earliest, "event_id")
     rule = (
         F.when(F.col("user_id").isNull(), F.lit("null_user"))

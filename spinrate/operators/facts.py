@@ -8,6 +8,7 @@ one task: per-listener figures are computed first, then rolled up.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -72,7 +73,7 @@ def merge_listen_counts(facts: DataFrame, new_rows: DataFrame) -> DataFrame:
     return untouched.unionByName(overlapping).unionByName(new_rows.select(*FACT_COLUMNS))
 
 
-def validate_listen_counts(facts: DataFrame, as_of: date) -> tuple[DataFrame, DataFrame]:
+def validate_listen_counts(facts: DataFrame, as_of: date, keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> tuple[DataFrame, DataFrame]:
     """Split facts into (clean, quarantined) row occurrences with a ``reason``.
 
     Rules, first broken wins: ``bad_grain``, ``future_date``,
@@ -82,13 +83,15 @@ def validate_listen_counts(facts: DataFrame, as_of: date) -> tuple[DataFrame, Da
 
     One aggregation per bucket tells whether all its rows are equal. If so,
     one row and a count stand for them; only rows of the other buckets are
-    looked up again.
+    looked up again. Both results read the aggregated buckets, which ``keep``
+    may write and read back, so that they are worked out once.
     """
     constant = F.lit(True)
     for m in FACT_MEASURES:
         constant = constant & F.coalesce((F.min(m) == F.max(m)) & (F.count(m) == F.count(F.lit(1))), F.count(m) == 0)
     buckets = facts.groupBy(*BUCKET_KEY).agg(
         F.count(F.lit(1)).alias("__n"), constant.alias("__constant"), *[F.min(m).alias(m) for m in FACT_MEASURES])
+    buckets = keep(buckets)
 
     any_null = F.lit(False)
     any_negative = F.lit(False)

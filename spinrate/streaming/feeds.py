@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spinrate.functions.actions import is_counted_action, normalized_action
 from spinrate.functions.dates import (
+    MICROS_PER_DAY,
     end_of_utc_day_plus,
     end_of_utc_hour_plus,
     utc_date,
@@ -47,6 +48,7 @@ from spinrate.schema import (
 from spinrate.sources.snapshots import HadoopPaths
 
 BATCH = "batch_id"
+EPOCH = date(1970, 1, 1)
 
 
 @dataclass(frozen=True)
@@ -144,14 +146,20 @@ class PeriodCounts:
     ``deadline`` gives the last arrival, in epoch microseconds, that counts
     for an event's period; ``count`` turns distinct events into result rows,
     each of one period, and keeps its ``deadline``, which tells periods apart.
+    No deadline is more than ``reach`` days after the day of its event, so
+    only the days that can matter are read.
     """
 
     root: str
     deadline: Callable[[], Column]
     count: Callable[[DataFrame], DataFrame]
+    reach: int
 
-    def _events(self, spark: SparkSession) -> DataFrame:
-        return stored_rows(spark, f"{self.root}/events", EVENT_SCHEMA)
+    def _events(self, spark: SparkSession, since: int = 0, until: int | None = None) -> DataFrame:
+        """Stored events, at least those with deadlines from ``since`` to ``until``, in epoch microseconds."""
+        events = stored_rows(spark, f"{self.root}/events", EVENT_SCHEMA)
+        events = events.filter(F.col("day") >= F.lit(EPOCH + timedelta(days=since // MICROS_PER_DAY - self.reach)))
+        return events if until is None else events.filter(F.col("day") <= F.lit(EPOCH + timedelta(days=until // MICROS_PER_DAY)))
 
     def _arrived(self, files: HadoopPaths, before: int | None = None) -> int:
         """The latest arrival in all batches, or in those before one."""
@@ -168,10 +176,11 @@ class PeriodCounts:
         _write_batch(kept, f"{self.root}/events", "day")
         before = self._arrived(files, batch_id)
         now = max(before, batch.agg(F.max(F.unix_micros("received_ts"))).first()[0] or 0)
-        events = self._events(spark)
-        again = events.filter((F.col(BATCH) == batch_id) & (F.col("deadline") < before)).select("deadline").distinct().collect()
+        mine = stored_rows(spark, f"{self.root}/events", EVENT_SCHEMA).filter((F.col(BATCH) == batch_id) & (F.col("deadline") < before))
+        again = [row.deadline for row in mine.select("deadline").distinct().collect()]
         closes = (F.col("deadline") >= before) & (F.col("deadline") < now)
-        closed = events.filter(closes | F.col("deadline").isin([row.deadline for row in again]))
+        events = self._events(spark, min([before, *again]), now)
+        closed = events.filter(closes | F.col("deadline").isin(again))
         counted = self.count(closed.dropDuplicates(["event_id"]))
         _write_batch(counted.withColumn(BATCH, F.lit(batch_id)), f"{self.root}/closed")
         if not files.exists(f"{self.root}/arrived/{batch_id:020d}"):
@@ -179,7 +188,8 @@ class PeriodCounts:
 
     def result(self, spark: SparkSession) -> DataFrame:
         """The closed periods as they were last counted, and the open ones as they stand."""
-        still_open = self._events(spark).filter(F.col("deadline") >= self._arrived(HadoopPaths(spark)))
+        arrived = self._arrived(HadoopPaths(spark))
+        still_open = self._events(spark, arrived).filter(F.col("deadline") >= arrived)
         counted = self.count(still_open.dropDuplicates(["event_id"]))
         schema = T.StructType(counted.schema.fields + [T.StructField(BATCH, T.LongType())])
         closed = stored_rows(spark, f"{self.root}/closed", schema)
@@ -212,7 +222,7 @@ def stream_listen_counts(spark: SparkSession, feed_dir: str, paths: StreamPaths,
                          state_partitions: int | None = None) -> DataFrame:
     """Daily facts per listener and UTC day. Finished days are appended to ``closed`` in the sink."""
     feed = read_feed(spark, feed_dir, files_per_batch=files_per_batch, state_partitions=state_partitions)
-    periods = PeriodCounts(paths.sink, lambda: end_of_utc_day_plus("event_ts", lateness_days), _daily_facts)
+    periods = PeriodCounts(paths.sink, lambda: end_of_utc_day_plus("event_ts", lateness_days), _daily_facts, lateness_days + 1)
     return periods.run(spark, _counted(feed), paths.checkpoint)
 
 
@@ -228,7 +238,7 @@ def stream_hourly_station_plays(spark: SparkSession, feed_dir: str, paths: Strea
                                 state_partitions: int | None = None) -> DataFrame:
     """Plays per station and UTC hour, anonymous plays included. Finished hours are appended to ``closed``."""
     feed = read_feed(spark, feed_dir, files_per_batch=files_per_batch, state_partitions=state_partitions)
-    periods = PeriodCounts(paths.sink, lambda: end_of_utc_hour_plus("event_ts", lateness_hours), _hourly_plays)
+    periods = PeriodCounts(paths.sink, lambda: end_of_utc_hour_plus("event_ts", lateness_hours), _hourly_plays, lateness_hours // 24 + 2)
     return periods.run(spark, feed.filter(normalized_action("action") == F.lit("play")), paths.checkpoint)
 
 
@@ -248,7 +258,7 @@ def live_day_counters(spark: SparkSession, feed_dir: str, paths: StreamPaths, as
                       state_partitions: int | None = None) -> DataFrame:
     """Day counters per listener key for events on the UTC date ``as_of``."""
     feed = read_feed(spark, feed_dir, files_per_batch=files_per_batch, state_partitions=state_partitions)
-    periods = PeriodCounts(paths.sink, lambda: end_of_utc_day_plus("event_ts", lateness_days), _day_counters)
+    periods = PeriodCounts(paths.sink, lambda: end_of_utc_day_plus("event_ts", lateness_days), _day_counters, lateness_days + 1)
     return periods.run(spark, _counted(feed).filter(utc_date("event_ts") == F.lit(as_of)), paths.checkpoint)
 
 
