@@ -8,6 +8,7 @@ paths and versions share them. Everything is built from Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,13 +63,19 @@ def spans_of(text: Column, rule: Rule) -> Column:
     def begin(at: Column, kind: str) -> Column:
         return F.struct(at.cast("bigint").alias("at"), F.array().cast(kind).alias("spans"))
 
-    def place_group(done: Column, first: Column) -> Column:
-        group = F.aggregate(F.slice(parts, first, TOGETHER), begin(done["at"], SPANS), place)
-        # In an array of its own, the group is worked out only once.
-        return F.transform(F.array(group), lambda group: F.struct(group["at"].alias("at"), F.concat(done["spans"], F.array(group["spans"])).alias("spans")))[0]
+    def once(value: Column, use: Callable[[Column], Column]) -> Column:
+        """``use`` of a value that is worked out only once, however often it occurs there."""
+        return F.transform(F.array(value), use)[0]
 
-    firsts = F.sequence(F.lit(1), F.size(parts), F.lit(TOGETHER))
-    return F.aggregate(firsts, begin(F.lit(0), f"array<{SPANS}>"), place_group, lambda done: F.flatten(done["spans"]))
+    def place_all(parts: Column) -> Column:
+        def place_group(done: Column, first: Column) -> Column:
+            group = F.aggregate(F.slice(parts, first, TOGETHER), begin(done["at"], SPANS), place)
+            return once(group, lambda group: F.struct(group["at"].alias("at"), F.concat(done["spans"], F.array(group["spans"])).alias("spans")))
+
+        firsts = F.sequence(F.lit(1), F.size(parts), F.lit(TOGETHER))
+        return F.aggregate(firsts, begin(F.lit(0), f"array<{SPANS}>"), place_group, lambda done: F.flatten(done["spans"]))
+
+    return once(parts, place_all)
 
 
 def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
