@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spinrate.jobs import job_dir, load, run_date, state_tables
 from spinrate.jobs.daily import daily_run
 from spinrate.operators import periods
-from spinrate.plans import history, nightly
+from spinrate.plans import catalogue, history, nightly
 from spinrate.plans.changelog import StateLog
 from spinrate.sources.snapshots import SnapshotStore
 from spinrate.sources.table_set import TableSet
@@ -86,6 +86,16 @@ def erase_listeners(spark: SparkSession, tables_dir: str, erased: DataFrame, roo
     return tables.read(nightly.STATIONS)
 
 
+def merge_duplicate_tracks(spark: SparkSession, tables_dir: str, pairs: DataFrame, root: str | None = None) -> DataFrame:
+    """The new listener table after track ids that mean the same song are made one in every table.
+
+    ``pairs`` has two columns of ids.
+    """
+    tables = table_set(spark, tables_dir, "merge_duplicate_tracks", root)
+    catalogue.merge_duplicate_tracks(tables, pairs)
+    return tables.read(nightly.LISTENERS)
+
+
 def build_period_counts(spark: SparkSession, tables_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
     """Weekly and monthly fact rows built from the daily ones, which replace the old ones in the fact table."""
     tables = table_set(spark, tables_dir, "build_period_counts", root)

@@ -1,16 +1,17 @@
 """Approximate distinct counts and quantiles, and heavy-hitter tracks.
 
-Distinct listeners use HyperLogLog++ (``approx_count_distinct``) and
-quantiles use Spark's mergeable percentile sketch; both are aggregated
-partially on the map side and merged, so their cost and memory do not grow
-with the size of a group.
+Distinct listeners use HyperLogLog sketches, which start small and grow up to
+a fixed size, so the many groups with few listeners cost little. Quantiles use
+Spark's mergeable percentile sketch. Both are aggregated partially on the map
+side and merged, so their memory does not grow with the size of a group.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from math import ceil, log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinrate.functions.actions import normalized_action
@@ -23,18 +24,24 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 
 
+def _distinct(column: str, rsd: float) -> Column:
+    """Estimated distinct values. A sketch of 2^k registers has a relative deviation of 1.04 / 2^(k/2)."""
+    registers = min(21, max(4, ceil(2 * log2(1.04 / rsd))))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(registers)))
+
+
 def approx_track_listeners(facts: DataFrame, as_of: date, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct listeners per group and track over the trailing 30 days."""
     played = month_facts(facts, as_of).filter(F.col("streams_count") > 0)
     return played.groupBy("group_id", "track_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("approx_listeners"))
+        _distinct("user_id", rsd).alias("approx_listeners"))
 
 
 def approx_station_daily_listeners(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct listeners who played anything, per station and UTC day."""
     plays = log.filter(F.col("user_id").isNotNull() & (normalized_action("action") == F.lit("play")))
     return plays.groupBy("group_id", "station_id", utc_date("event_ts").alias("event_date")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("approx_listeners"))
+        _distinct("user_id", rsd).alias("approx_listeners"))
 
 
 def approx_listener_play_quantiles(listener_state: DataFrame, accuracy: int = QUANTILE_ACCURACY,

@@ -141,20 +141,20 @@ def station_daily_totals(facts: DataFrame) -> DataFrame:
 def weekly_grain_check(facts: DataFrame, week_days: int = 7) -> DataFrame:
     """Weekly rows that disagree with the daily rows of the same listener and week.
 
-    Daily rows are summed per listener and day, then each day sum is offered
-    to the ``week_days`` week starts that could cover it; an equi-join on
-    (listener, week start) replaces a range join.
+    Time is cut into stretches of ``week_days``. A week touches two of them at
+    most, so an equi-join on listener and stretch, with the dates compared
+    after it, replaces a range join and copies no daily row.
     """
     weeks = facts.filter(F.col("date_type") == F.lit("W")).select(*FACT_COLUMNS).distinct()
-    week_keys = weeks.select(*LISTENER_KEY, F.col("startdate").alias("week_start")).distinct()
-    days = (
-        daily_facts(facts).join(week_keys.select(*LISTENER_KEY).distinct(), list(LISTENER_KEY), "left_semi")
-        .groupBy(*LISTENER_KEY, "startdate").agg(*[F.sum(m).alias(m) for m in FACT_MEASURES])
+    stretch = lambda day: F.floor(F.unix_date(day) / week_days)
+    last = F.date_add("week_start", week_days - 1)
+    wanted = weeks.select(*LISTENER_KEY, F.col("startdate").alias("week_start")).distinct().withColumn(
+        "__stretch", F.explode(F.array_distinct(F.array(stretch("week_start"), stretch(last)))))
+    days = daily_facts(facts).withColumn("__stretch", stretch("startdate"))
+    sums = (
+        days.join(wanted, [*LISTENER_KEY, "__stretch"]).filter(F.col("startdate").between(F.col("week_start"), last))
+        .groupBy(*LISTENER_KEY, "week_start").agg(*[F.sum(m).alias(f"__d_{m}") for m in FACT_MEASURES])
     )
-    offered = days.withColumn("week_start", F.explode(F.sequence(
-        F.date_sub("startdate", week_days - 1), F.col("startdate"))))
-    sums = offered.join(week_keys, list(LISTENER_KEY) + ["week_start"], "inner").groupBy(
-        *LISTENER_KEY, "week_start").agg(*[F.sum(m).alias(f"__d_{m}") for m in FACT_MEASURES])
     joined = weeks.withColumnRenamed("startdate", "week_start").join(
         sums, list(LISTENER_KEY) + ["week_start"], "left")
     pairs = F.array(*[

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import builders as b
 from builders import AS_OF
 from spinrate.jobs import load, state_tables
-from spinrate.plans import nightly, runner
+from spinrate.plans import catalogue, nightly, runner
 from spinrate.plans.changelog import StateLog
 from spinrate.plans.maintenance import daily_maintenance
 from spinrate.sources.snapshots import SnapshotStore
@@ -139,6 +139,33 @@ def test_erased_users_leave_every_table(spark, table_set):
         assert found == {(1, 1): (40, 2, 3), (1, 2): (0, 0, 0), (1, 3): (77, 0, 0), (2, 1): (5, 0, 0)}
 
 
+def test_tracks_listed_twice_become_one(spark, table_set):
+    day = AS_OF - timedelta(days=9)
+    tables = table_set(
+        listener_state=[b.listener_row(1, AS_OF, track=3, current_month_plays=2, current_day_likes=None, wilson_score=0.5), b.listener_row(1, day, track=5, current_month_plays=4, current_day_likes=None, total_likes=7, wilson_score=0.4),
+                        b.listener_row(1, None, track=9, current_month_plays=None, wilson_score=0.3), b.listener_row(2, None, track=9, current_month_plays=1, wilson_score=0.2), b.listener_row(2, AS_OF, track=4, wilson_score=0.1)],
+        station_track_state=[b.station_row(AS_OF, track=5, current_month_plays=6, current_month_users=1), b.station_row(None, track=9, current_month_plays=1, current_month_users=1), b.station_row(AS_OF, track=9, station=2, current_month_users=8, wilson_score=0.6), b.station_row(AS_OF, track=4, wilson_score=0.7)],
+        listen_counts=[b.fact_row(1, AS_OF, 1, 2, track=t) for t in (3, 9, 4)], listen_log=[event(1, track=9), event(2, track=4, user=None)],
+        track_listener_totals=[{"group_id": 1, "track_id": t, "user_id": u, "current_month_plays": 1} for t, u in ((3, 1), (5, 1), (9, 2), (4, 2))],
+        track_totals=[{"group_id": 1, "track_id": t, "current_month_users": 1, "current_month_skipusers": 1} for t in (3, 5, 4)])
+    pairs = spark.createDataFrame([(9, 5), (5, 9), (3, 5), (4, 4), (None, 4), (77, 78)], "track_id long, same_as long")
+    for _ in range(2):
+        catalogue.merge_duplicate_tracks(tables, pairs)
+        found = {(row.track_id, row.user_id): (row.state_date, row.current_month_plays, row.current_day_likes, row.total_likes, row.wilson_score) for row in tables.read("listener_state").collect()}
+        assert found == {(3, 1): (day, 6, 0, 7, None), (3, 2): (None, 1, 0, 0, 0.2), (4, 2): (AS_OF, 0, 0, 0, 0.1)}
+        found = {(row.station_id, row.track_id): (row.state_date, row.current_month_plays, row.current_month_users, row.wilson_score) for row in tables.read("station_track_state").collect()}
+        assert found == {(1, 3): (AS_OF, 7, 2, None), (2, 3): (AS_OF, 0, 8, 0.6), (1, 4): (AS_OF, 0, 0, 0.7)}
+        assert rows(tables.read("track_totals")) == [(1, 3, 2, 0), (1, 4, 1, 1)]
+        assert rows(tables.read("track_listener_totals")) == [(1, 3, 1, 2, None), (1, 3, 2, 1, None), (1, 4, 2, 1, None)]
+        assert [sorted(row.track_id for row in tables.read(name).collect()) for name in ("listen_counts", "listen_log")] == [[3, 3, 4], [3, 4]]
+
+
+def test_songs_of_long_chains(spark, table_set):
+    chain = [(i * 37 % 101, (i + 1) * 37 % 101) for i in range(100)] + [(200 + i, 200) for i in range(1, 30)] + [(300, 301)]
+    songs = catalogue.songs_of(spark.createDataFrame(chain, "a long, b long"), table_set().change())
+    assert sorted(map(tuple, songs.collect())) == [(i, 0) for i in range(101)] + [(200 + i, 200) for i in range(30)] + [(300, 300), (301, 300)]
+
+
 def test_scores_without_bots(spark):
     facts = b.facts(spark, [b.fact_row(1, AS_OF, 29, 2000), b.fact_row(1, AS_OF, 29, 881, station=2), b.fact_row(2, AS_OF, 1, 2880), b.fact_row(3, AS_OF, 30, 9999)])
     bots = nightly.too_busy(facts, AS_OF)
