@@ -134,7 +134,7 @@ def without_repeats(docs: DataFrame, space: Workspace) -> DataFrame:
     copies = contents.join(firsts, ["content", "b"]).where("doc_id > first").select("doc_id", "content").distinct()
     copies = space.keep(copies, "copies")
 
-    anchors = known.mapInArrow(_anchors, "doc_id bigint, hash bigint, content bigint")
+    anchors = space.keep(known.mapInArrow(_anchors, "doc_id bigint, hash bigint, content bigint"), "cover")
     shared = anchors.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("hash")
     # Written first, as are the earliest windows, so that the rows of a very common hash can be dealt to many tasks in the join.
     shared = space.keep(shared, "shared")
