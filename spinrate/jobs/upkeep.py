@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spinrate.jobs import job_dir, load, run_date, state_tables
 from spinrate.jobs.daily import daily_run
@@ -43,6 +44,17 @@ def daily_run_from_events(spark: SparkSession, tables_dir: str, as_of: date | No
     return tables.read(nightly.STATIONS)
 
 
+def partitioned_fact_merge(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The fact table after the facts counted from the event feed have replaced those of their buckets.
+
+    Under ``root`` it lies in folders by grain and date. The first run writes
+    all of them, later ones only the days that the feed has events of.
+    """
+    tables = table_set(spark, tables_dir, "partitioned_fact_merge", root)
+    nightly.merge_events_by_day(tables)
+    return tables.read(nightly.FACTS)
+
+
 def context_from_state(spark: SparkSession, tables_dir: str, as_of: date | None = None, root: str | None = None) -> DataFrame:
     """The new station table of a daily run that rebuilds the cross-station context from its own listeners."""
     tables = table_set(spark, tables_dir, "context_from_state", root)
@@ -102,7 +114,7 @@ def build_period_counts(spark: SparkSession, tables_dir: str, as_of: date | None
     change = tables.change()
     new, facts = periods.build_period_counts(tables.read(nightly.FACTS), run_date(as_of))
     new = change.keep("period_counts", new)
-    change.keep(nightly.FACTS, facts)
+    change.keep(nightly.FACTS, facts, F.col("date_type") != "D")
     change.publish(nightly.FACTS, "period_counts")
     return new
 

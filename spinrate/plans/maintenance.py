@@ -85,7 +85,11 @@ def rollover_listeners(listener_state: DataFrame, listen_counts: DataFrame, as_o
     month sums; all other rows keep every value. Facts are aggregated before
     the join, so each listener row meets at most one aggregate row.
     """
-    sums = listener_rollover_values(listen_counts, as_of)
+    return roll_listeners_to(listener_state, listener_rollover_values(listen_counts, as_of), as_of)
+
+
+def roll_listeners_to(listener_state: DataFrame, sums: DataFrame, as_of: date) -> DataFrame:
+    """The rollover of listener rows with sums that :func:`listener_rollover_values` has made already."""
     changes = sums.select(
         *LISTENER_KEY,
         F.lit(as_of).alias(STATE_DATE),

@@ -8,9 +8,12 @@ change nothing more.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinrate.functions.dates import age_days_at_most
@@ -40,6 +43,7 @@ from spinrate.schema import (
     TRACK_LISTENER_KEY,
     counter,
 )
+from spinrate.sources.parquet import FACT_PARTITIONS
 from spinrate.sources.table_set import Change, TableSet
 
 LISTENERS, STATIONS, FACTS = "listener_state", "station_track_state", "listen_counts"
@@ -51,10 +55,28 @@ def check_keys(tables: TableSet) -> None:
     require_unique_all([(tables.read(LISTENERS), LISTENER_KEY, LISTENERS), (tables.read(STATIONS), STATION_KEY, STATIONS)])
 
 
+def days_of(facts: DataFrame) -> Column:
+    """True for rows of a grain and date that ``facts`` has rows of."""
+    days = defaultdict(list)
+    for grain, day in facts.select(*FACT_PARTITIONS).distinct().collect():
+        days[grain].append(day)
+    return reduce(or_, [(F.col("date_type") == grain) & F.col("startdate").isin(of) for grain, of in days.items()], F.lit(False))
+
+
 def _facts_with_events(tables: TableSet, change: Change) -> tuple[DataFrame, DataFrame]:
-    """(new facts, all facts): those counted from the event feed replace the facts of their buckets."""
+    """(new facts, all facts): those counted from the event feed replace the facts of their buckets.
+
+    Only the days that have new facts are written.
+    """
     new = change.keep("new_listen_counts", build_listen_counts(tables.read("listen_log")))
-    return new, change.keep(FACTS, merge_listen_counts(tables.read(FACTS), new))
+    return new, change.keep(FACTS, merge_listen_counts(tables.read(FACTS), new), days_of(new))
+
+
+def merge_events_by_day(tables: TableSet) -> None:
+    """Bring the fact table up to date with the event feed. Days without events in the feed stay as they are stored."""
+    change = tables.change()
+    _facts_with_events(tables, change)
+    change.publish(FACTS)
 
 
 # The whole night's work

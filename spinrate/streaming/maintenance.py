@@ -1,11 +1,12 @@
 """The daily run kept current while fact rows keep arriving.
 
-The day starts with an ordinary daily run over the facts at hand. After
-that, each micro-batch of arriving fact rows re-rolls only what it touches:
-the listener rows whose keys have new daily facts in the window, rolled
-from the day's starting state with all facts so far, and the station rows
-of those listeners, rolled up from the current listener rows; both are then
-rescored. The changed rows are appended to a change log keyed by batch id,
+The day starts with an ordinary daily run over the facts at hand. It
+also stores each listener's sums over these facts, so that they are read once
+a day. After that, each micro-batch of arriving fact rows re-rolls only what it
+touches: the listener rows whose keys have new daily facts in the window,
+rolled from the day's starting state with the stored sums and the facts that
+arrived since, and the station rows of those listeners, rolled up from the
+current listener rows; both are then rescored. The changed rows are appended to a change log keyed by batch id,
 and the current tables are the start-of-day snapshot overlaid with the
 newest change of each key. After every batch they equal a daily run over
 the starting facts plus everything that has arrived.
@@ -25,14 +26,16 @@ from spinrate.operators.keyed import apply_changes
 from spinrate.operators.scoring import DEFAULT_WEIGHTS, EvidenceWeights
 from spinrate.plans import runner
 from spinrate.plans.maintenance import (
+    LISTENER_ROLLED,
     StateTables,
-    rollover_listeners,
+    listener_rollover_values,
+    roll_listeners_to,
     rollover_stations,
     score_listeners,
     score_stations,
 )
 from spinrate.schema import LISTEN_COUNTS_SCHEMA, LISTENER_KEY, STATION_KEY
-from spinrate.sources.snapshots import SnapshotStore
+from spinrate.sources.snapshots import SUCCESS, SnapshotStore
 from spinrate.streaming.feeds import BATCH, read_feed
 
 FACT_COLUMNS = [f.name for f in LISTEN_COUNTS_SCHEMA.fields]
@@ -57,6 +60,17 @@ class LiveMaintenance:
         store = SnapshotStore(spark, f"{self.root}/start")
         self.fs = store.fs
         self.start = runner.resume_daily(tables, as_of, store, weights)
+        self.start_sums = self._stored_sums()
+
+    def _stored_sums(self) -> DataFrame:
+        """Sums over the starting facts, from the first attempt that wrote them to the end."""
+        sums = listener_rollover_values(self.tables.listen_counts, self.as_of)
+        folder = self._log("start_sums")
+        done = [n for n in self.fs.list_names(folder) if self.fs.exists(f"{folder}/{n}/{SUCCESS}")]
+        if not done:
+            done = [SnapshotStore.new_run_id()]
+            sums.write.parquet(f"{folder}/{done[0]}")
+        return self.spark.read.schema(sums.schema).parquet(f"{folder}/{done[0]}")
 
     def _log(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -92,11 +106,12 @@ class LiveMaintenance:
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._write(batch.select(*FACT_COLUMNS), "arrived_facts", batch_id)
         arrived = self._read_log("arrived_facts", batch_id, LISTEN_COUNTS_SCHEMA).select(*FACT_COLUMNS)
-        facts = self.tables.listen_counts.unionByName(arrived)
         touched = recent_buckets(batch.select(*FACT_COLUMNS), self.as_of).select(*LISTENER_KEY).distinct()
         start_listeners = self.tables.listener_state.join(touched, list(LISTENER_KEY), "left_semi")
-        rolled = rollover_listeners(start_listeners, facts.join(touched, list(LISTENER_KEY), "left_semi"),
-                                    self.as_of)
+        sums = self.start_sums.unionByName(listener_rollover_values(arrived, self.as_of))
+        sums = sums.join(touched, list(LISTENER_KEY), "left_semi").groupBy(*LISTENER_KEY).agg(
+            *[F.sum(c).alias(c) for c in LISTENER_ROLLED])
+        rolled = roll_listeners_to(start_listeners, sums, self.as_of)
         changed_listeners = score_listeners(rolled, self.tables.track_listener_totals, self.weights)
         self._write(changed_listeners, "listener_changes", batch_id)
 

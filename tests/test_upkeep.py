@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 import builders as b
 from builders import AS_OF
 from spinrate.jobs import load, state_tables
+from spinrate.operators.events import build_listen_counts
+from spinrate.operators.facts import merge_listen_counts
 from spinrate.plans import catalogue, nightly, runner
 from spinrate.plans.changelog import StateLog
 from spinrate.plans.maintenance import daily_maintenance
@@ -214,3 +216,32 @@ def test_live_scores_survive_a_restart(spark, scratch):
     assert twice[1][:4] == (4, 2, 1, 1) and twice[2] == (1, 1, 0, 0, 0.25) and set(twice) == {1, 2}
     assert twice[1][4] > once[1][4]
     assert arrive(event(7, user=3, delay=2)) == twice
+
+
+def test_merging_events_writes_only_their_days(spark, table_set, scratch):
+    log = [event(1), event(2), event(3, user=2, day=AS_OF - timedelta(days=2))]
+    facts = [b.fact_row(1, AS_OF, 0, 50), b.fact_row(1, AS_OF, 0, 50), b.fact_row(3, AS_OF, 0, 7), b.fact_row(1, AS_OF, 9, 5), b.fact_row(1, AS_OF, 0, 90, grain="W")]
+    tables = table_set(listen_log=log, listen_counts=facts)
+    expected = rows(merge_listen_counts(tables.read("listen_counts"), build_listen_counts(tables.read("listen_log"))))
+
+    def versions():
+        return tables.content(tables.newest())["tables"]["listen_counts"]["folders"]
+
+    nightly.merge_events_by_day(tables)
+    first = versions()
+    assert rows(tables.read("listen_counts")) == expected and len(expected) == 5
+    assert tables.read("listen_counts").schema == b.facts(spark, []).schema
+    nightly.merge_events_by_day(tables)
+    assert rows(tables.read("listen_counts")) == expected
+    changed = {folder for folder, version in versions().items() if first[folder] != version}
+    assert changed == {f"date_type=D/startdate={AS_OF - timedelta(days=n)}" for n in (0, 2)} and len(first) == 4
+
+
+def test_folders_without_rows_left_disappear(spark, table_set):
+    tables = table_set(listen_counts=[b.fact_row(1, AS_OF, n, 1) for n in (0, 1, 2)])
+    for where, left in ((None, 3), (F.col("startdate") == F.lit(AS_OF), 2), (F.lit(False), 2), (None, 0)):
+        change, now = tables.change(), tables.read("listen_counts")
+        change.keep("listen_counts", now.filter(~where) if where is not None else now.limit(left), where)
+        assert left == 3 or tables.read("listen_counts").count() > 0
+        change.publish("listen_counts")
+        assert tables.read("listen_counts").count() == left
