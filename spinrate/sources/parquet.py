@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spinrate.schema import LISTEN_COUNTS_SCHEMA, TABLE_SCHEMAS, check_schema
 
 FACT_PARTITIONS = ("date_type", "startdate")
+# Up to so many footers are read faster at once than by starting tasks for them.
+FEW_FILES = 64
 
 
 def partition_columns(root: str, file: str) -> set[str]:
@@ -17,11 +25,43 @@ def partition_columns(root: str, file: str) -> set[str]:
     return {part.split("=", 1)[0] for part in file.split(root.rstrip("/").rsplit("/", 1)[-1], 1)[-1].split("/") if "=" in part}
 
 
+def _stored_schemas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The schema in the footer of each file in the column ``file``."""
+    for batch in batches:
+        schemas = []
+        for uri in batch.column("file").to_pylist():
+            store, path = fs.FileSystem.from_uri(uri)
+            with store.open_input_file(path) as file:
+                schemas.append(str(pq.read_schema(file).remove_metadata()))
+        yield pa.RecordBatch.from_arrays([batch.column("file"), pa.array(schemas, pa.string())], ["file", "stored"])
+
+
+def _readable_in_tasks(uri: str) -> bool:
+    """False for stores that only Spark's own readers know."""
+    try:
+        store, path = fs.FileSystem.from_uri(uri)
+        return store.get_file_info(path).is_file
+    except (pa.ArrowException, OSError):
+        return False
+
+
 def _files_by_schema(spark: SparkSession, files: list[str]) -> list[str]:
-    """One file for each different schema among the footers of ``files``, which are read concurrently."""
+    """One file for each different schema among the footers of ``files``.
+
+    The footers of many files are read in tasks, which return the different
+    schemas only.
+    """
+    if len(files) < 2:
+        return []
+    if len(files) > FEW_FILES and _readable_in_tasks(files[0]):
+        names = spark.createDataFrame(pa.table({"file": files}))
+        names = names.repartition(min(len(files), 4 * spark.sparkContext.defaultParallelism))
+        stored = names.mapInArrow(_stored_schemas, "file string, stored string")
+        return [row.file for row in stored.groupBy("stored").agg(F.min("file").alias("file")).collect()]
+
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
 
-    def stored(file: str) -> str:
+    def stored_in(file: str) -> str:
         source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)), conf)
         reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
         try:
@@ -29,10 +69,8 @@ def _files_by_schema(spark: SparkSession, files: list[str]) -> list[str]:
         finally:
             reader.close()
 
-    if len(files) < 2:
-        return []
     with ThreadPoolExecutor(max_workers=32) as pool:
-        return list(dict(zip(pool.map(stored, files), files)).values())
+        return list(dict(zip(pool.map(stored_in, files), files, strict=True)).values())
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, table: str = "table") -> DataFrame:
@@ -44,7 +82,8 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, table: s
     """
     stored = spark.read.parquet(path)
     check_schema(stored, schema, table)
-    for example in _files_by_schema(spark, stored.inputFiles()):
+    for uri in _files_by_schema(spark, stored.inputFiles()):
+        example = unquote(uri)
         # Partition columns are in the folder names, not in the files.
         present = set(spark.read.parquet(example).columns)
         inner = T.StructType([f for f in schema.fields if f.name in present or f.name not in partition_columns(path, example)])

@@ -31,6 +31,19 @@ def test_declared_schema_read_refuses_missing_and_mistyped_columns(spark, scratc
         load_listen_counts(spark, f"{scratch}/int")
 
 
+@pytest.mark.parametrize("files", [3, 70])
+def test_one_bad_file_among_many_is_found(spark, scratch, files):
+    good = facts(spark, [fact_row(user, AS_OF, 0, 3) for user in range(files)])
+    bad = {"missing": good.limit(1).drop("skips_count"), "int": good.limit(1).withColumn("skips_count", F.lit(1))}
+    for name, rows in bad.items():
+        folder = f"{scratch}/{name} 100%"
+        good.repartition(files, "user_id").write.option("maxRecordsPerFile", 1).parquet(folder)
+        assert load_listen_counts(spark, folder).count() == files
+        rows.write.mode("append").parquet(folder)
+        with pytest.raises(SchemaMismatch, match="skips_count"):
+            load_listen_counts(spark, folder)
+
+
 def test_declared_schema_read_keeps_values_as_stored(spark, scratch):
     rows = [fact_row(1, AS_OF, 0, 3, grain=" d"), fact_row(1, AS_OF, 0, 3, grain=" d"), fact_row(2, AS_OF, 5, None)]
     facts(spark, rows).write.parquet(f"{scratch}/f")
