@@ -21,7 +21,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinrate.operators.counters import (
@@ -102,11 +102,12 @@ def roll_listeners_to(listener_state: DataFrame, sums: DataFrame, as_of: date) -
     )
 
 
-def station_rollup_values(listener_state: DataFrame) -> DataFrame:
-    """Week and month sums and active-listener counts per station key."""
+def station_rollup_values(listener_state: DataFrame, *extra: Column) -> DataFrame:
+    """Week and month sums and active-listener counts per station key, and any ``extra`` aggregates."""
     return listener_state.groupBy(*STATION_KEY).agg(
         *[F.sum(c).alias(c) for c in STATION_SUMMED],
         *active_count_columns(STATION_ACTIVE),
+        *extra,
     )
 
 

@@ -37,6 +37,7 @@ from spinrate.plans.maintenance import (
 from spinrate.schema import (
     LISTENER_KEY,
     LOOKBACK_DAYS,
+    SCORE,
     STATE_DATE,
     STATION_KEY,
     TRACK_KEY,
@@ -226,12 +227,16 @@ def too_busy(facts: DataFrame, as_of: date, most_plays: int = 2880) -> DataFrame
 
 
 def scores_without_bots(stations: DataFrame, listeners: DataFrame, bots: DataFrame, tracks: DataFrame) -> DataFrame:
-    """For each station row with a bot among its listeners: how many there are, its score, and its score without them."""
+    """For each station row with a bot among its listeners: how many there are, its score, and its score without them.
+
+    One pass over the listeners counts them all and sums up those who are no
+    bots. A station without any of these gets counters of 0.
+    """
     marked = listeners.join(bots.select("group_id", "user_id").distinct().withColumn("__bot", F.lit(True)), ["group_id", "user_id"], "left")
-    counted = marked.groupBy(*STATION_KEY).agg(F.count(F.lit(1)).alias("listeners"), F.count_if("__bot").alias("bots")).filter("bots > 0")
-    touched = stations.join(counted.select(*STATION_KEY), list(STATION_KEY), "left_semi")
-    people = marked.filter(F.col("__bot").isNull())
-    clean = restated_stations(touched, people, touched, tracks, dated_only=False)
-    clean = clean.select(*STATION_KEY, F.col("wilson_score").alias("clean_score"))
-    score = touched.select(*STATION_KEY, F.col("wilson_score").alias("score"))
-    return counted.join(score, list(STATION_KEY)).join(clean, list(STATION_KEY)).select(*STATION_KEY, "listeners", "bots", "score", "clean_score")
+    people = marked.withColumns({c: F.when(F.col("__bot").isNull(), F.col(c)) for c in STATION_SUMMED})
+    counted = station_rollup_values(people, F.count(F.lit(1)).alias("listeners"), F.count_if("__bot").alias("bots")).filter("bots > 0")
+    rolled = STATION_SUMMED + list(STATION_ACTIVE)
+    counted = counted.withColumns({c: F.when(F.col("bots") < F.col("listeners"), F.col(c)).otherwise(0) for c in rolled})
+    touched = stations.drop(*rolled).join(counted, list(STATION_KEY)).withColumn("score", F.col(SCORE))
+    clean = score_stations(touched, tracks)
+    return clean.select(*STATION_KEY, "listeners", "bots", "score", F.col(SCORE).alias("clean_score"))

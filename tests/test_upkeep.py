@@ -13,7 +13,7 @@ from spinrate.operators.events import build_listen_counts
 from spinrate.operators.facts import merge_listen_counts
 from spinrate.plans import catalogue, nightly, runner
 from spinrate.plans.changelog import StateLog
-from spinrate.plans.maintenance import daily_maintenance
+from spinrate.plans.maintenance import daily_maintenance, score_stations
 from spinrate.sources.snapshots import SnapshotStore
 from spinrate.sources.table_set import OutdatedChange, TableSet
 from spinrate.streaming.feeds import StreamPaths
@@ -180,6 +180,17 @@ def test_scores_without_bots(spark):
     assert nightly.scores_without_bots(stations, listeners, bots, tracks.limit(0)).first().clean_score == 0.75
 
 
+def test_scores_without_bots_of_stations_with_bots_only(spark):
+    listeners = b.listeners(spark, [b.listener_row(1, AS_OF, current_month_plays=5)])
+    stations = b.stations(spark, [b.station_row(AS_OF, wilson_score=0.75, current_month_users=1)])
+    tracks = b.track_totals(spark, [{"group_id": 1, "track_id": 1, "current_month_users": 0, "current_month_skipusers": 0}])
+    found = nightly.scores_without_bots(stations, listeners, spark.createDataFrame([(1, 1)], "group_id long, user_id long"), tracks)
+    none_left = score_stations(stations.withColumn("current_month_users", F.lit(0).cast("long")), tracks).first().wilson_score
+    assert rows(found) == [(1, 1, 1, 1, 1, 0.75, none_left)]
+    # Joined to the counts by key, a union of rows may fail on large tables: its parts can be dealt anew while it runs.
+    assert "Union" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_log_of_changed_rows(spark, scratch, tiny_dir):
     tables = state_tables(spark, tiny_dir)
     first = AS_OF - timedelta(days=1)
