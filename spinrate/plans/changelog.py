@@ -35,8 +35,14 @@ def _tracked(table: DataFrame, name: str) -> DataFrame:
 
 
 def _changed(table: DataFrame, name: str) -> DataFrame:
-    """Rows of a tracked table that a run has changed in any column; NULL equals only NULL."""
-    return table.filter(~F.struct(*_values(table, name)).eqNullSafe(F.col(OLD))).drop(OLD)
+    """Rows of a tracked table that a run has changed in any column; NULL equals only NULL.
+
+    The row id, which is never negative, keeps the filter above the columns it
+    compares. Below them it would work out the formula of the score once for
+    each time that the formula uses its parts, and for every row.
+    """
+    changed = ~F.struct(*_values(table, name)).eqNullSafe(F.col(OLD)) & (F.monotonically_increasing_id() >= 0)
+    return table.withColumn("__changed", changed).filter("__changed").drop(OLD, "__changed")
 
 
 class StateLog:

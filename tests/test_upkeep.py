@@ -11,9 +11,9 @@ from builders import AS_OF
 from spinrate.jobs import load, state_tables
 from spinrate.operators.events import build_listen_counts
 from spinrate.operators.facts import merge_listen_counts
-from spinrate.plans import catalogue, nightly, runner
+from spinrate.plans import catalogue, changelog, nightly, runner
 from spinrate.plans.changelog import StateLog
-from spinrate.plans.maintenance import daily_maintenance, score_stations
+from spinrate.plans.maintenance import daily_maintenance, rolled_and_scored_listeners, score_stations
 from spinrate.sources.snapshots import SnapshotStore
 from spinrate.sources.table_set import OutdatedChange, TableSet
 from spinrate.streaming.feeds import StreamPaths
@@ -191,6 +191,15 @@ def test_scores_without_bots_of_stations_with_bots_only(spark):
     assert "Union" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_changed_rows_are_found_without_scoring_in_the_filter(spark, tiny_dir):
+    tables = state_tables(spark, tiny_dir)
+    tables = replace(tables, listener_state=changelog._tracked(tables.listener_state, "listener_state"))
+    changed = changelog._changed(rolled_and_scored_listeners(tables, AS_OF), "listener_state")
+    plan = changed._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    filters = [line for line in plan if "Filter " in line]
+    assert filters and not [line for line in filters if "SQRT" in line.upper()]
+
+
 def test_log_of_changed_rows(spark, scratch, tiny_dir):
     tables = state_tables(spark, tiny_dir)
     first = AS_OF - timedelta(days=1)
