@@ -195,7 +195,11 @@ def test_changed_rows_are_found_without_scoring_in_the_filter(spark, tiny_dir):
     tables = state_tables(spark, tiny_dir)
     tables = replace(tables, listener_state=changelog._tracked(tables.listener_state, "listener_state"))
     changed = changelog._changed(rolled_and_scored_listeners(tables, AS_OF), "listener_state")
-    plan = changed._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = changed._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
     filters = [line for line in plan if "Filter " in line]
     assert filters and not [line for line in filters if "SQRT" in line.upper()]
 
