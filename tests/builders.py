@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
 from spinrate.schema import (
     LISTEN_COUNTS_SCHEMA,
     LISTEN_LOG_SCHEMA,
@@ -30,6 +32,11 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(_rows(schema, rows), schema)
 
 
+def largest_task(df):
+    """Rows of the task that makes the most rows of ``df``."""
+    return df.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
+
+
 def listener_row(user, state_date, group=1, station=1, track=1, **values):
     row = {"group_id": group, "station_id": station, "track_id": track, "user_id": user, "state_date": state_date}
     for f in LISTENER_STATE_SCHEMA.fields[5:]:

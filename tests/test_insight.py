@@ -8,7 +8,7 @@ import builders as b
 from builders import AS_OF
 from oracle import check_against_sql
 from spinrate.jobs import insight, reference_sql, upkeep
-from spinrate.operators import similarity, versions
+from spinrate.operators import similarity, sizing, versions
 from spinrate.operators.periods import build_period_counts
 from spinrate.operators.sessions import listening_sessions
 from spinrate.plans import history
@@ -31,6 +31,14 @@ def test_blocks_of_a_long_list_lose_no_pair(spark):
     assert whole == parts and len(whole) == 40 * 39 // 2 + 1
 
 
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 200)
+    likes = spark.createDataFrame([(1, track, 7) for track in range(100)], "group_id long, track_id long, user_id long")
+    pairs = similarity.shared_listeners(likes)
+    assert pairs.count() == 100 * 99 // 2
+    assert b.largest_task(pairs) < 400
+
+
 def test_recommendations(spark):
     likes = spark.createDataFrame([(1, 1, 7), (1, 2, 7), (1, 1, 8)], "group_id long, track_id long, user_id long")
     similar = spark.createDataFrame([(1, 1, 3, 0.25), (1, 2, 3, 0.5), (1, 1, 4, 0.75), (1, 1, 5, 0.1), (2, 1, 9, 1.0)], "group_id long, track_id long, similar_track_id long, similarity double")
