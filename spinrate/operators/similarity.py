@@ -69,16 +69,22 @@ def similar_tracks(likes: DataFrame, k: int = 10, block: int = BLOCK) -> DataFra
     return ranked.select("group_id", "track_id", "rank", "similar_track_id", "shared_listeners", "similarity")
 
 
-def recommend_unheard_tracks(likes: DataFrame, similar: DataFrame, facts: DataFrame, k: int = 10) -> DataFrame:
-    """Per listener, the ``k`` tracks most similar to those they like and that they have never heard.
+def candidate_tracks(likes: DataFrame, similar: DataFrame, k: int = 10) -> DataFrame:
+    """(group_id, track_id, user_id, score, liked_tracks) of the tracks similar to those each listener likes.
 
     A track's score is the sum of its similarities to the listener's liked
     tracks that list it, rounded so that the order of adding doesn't matter.
+    Each like brings about ``k`` tracks, and the number of tasks follows from that.
     """
     listed = similar.select("group_id", "track_id", F.col("similar_track_id").alias("__similar"), "similarity")
-    candidates = likes.join(listed, ["group_id", "track_id"]).groupBy("group_id", "user_id", F.col("__similar").alias("track_id")).agg(
+    found = likes.join(listed, ["group_id", "track_id"]).select("group_id", "user_id", F.col("__similar").alias("track_id"), "similarity")
+    return found.repartition(tasks_for(k * likes.count()), *TRACK_LISTENER_KEY).groupBy(*TRACK_LISTENER_KEY).agg(
         F.round(F.sum("similarity"), 9).alias("score"), F.count(F.lit(1)).alias("liked_tracks"))
-    heard = daily_facts(facts).select(*TRACK_LISTENER_KEY).distinct()
-    unheard = candidates.join(heard, list(TRACK_LISTENER_KEY), "left_anti")
+
+
+def recommend_unheard_tracks(likes: DataFrame, similar: DataFrame, facts: DataFrame, k: int = 10) -> DataFrame:
+    """Per listener, the ``k`` tracks most similar to those they like and that they have never heard."""
+    heard = daily_facts(facts).select(*TRACK_LISTENER_KEY)
+    unheard = candidate_tracks(likes, similar, k).join(heard, list(TRACK_LISTENER_KEY), "left_anti")
     ranked = top_k(unheard, ["group_id", "user_id"], [F.col("score").desc(), F.col("track_id").asc()], k)
     return ranked.select("group_id", "user_id", "rank", "track_id", "score", "liked_tracks")

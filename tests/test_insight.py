@@ -39,6 +39,15 @@ def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
     assert b.largest_task(pairs) < 400
 
 
+def test_tasks_follow_the_number_of_candidates(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 200)
+    likes = spark.createDataFrame([(1, track, 7) for track in range(100)], "group_id long, track_id long, user_id long")
+    similar = spark.createDataFrame([(1, t, 100 + 10 * t + n, 0.5) for t in range(100) for n in range(10)], "group_id long, track_id long, similar_track_id long, similarity double")
+    candidates = similarity.candidate_tracks(likes, similar)
+    assert candidates.count() == 1000
+    assert b.largest_task(candidates) < 400
+
+
 def test_recommendations(spark):
     likes = spark.createDataFrame([(1, 1, 7), (1, 2, 7), (1, 1, 8)], "group_id long, track_id long, user_id long")
     similar = spark.createDataFrame([(1, 1, 3, 0.25), (1, 2, 3, 0.5), (1, 1, 4, 0.75), (1, 1, 5, 0.1), (2, 1, 9, 1.0)], "group_id long, track_id long, similar_track_id long, similarity double")
