@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from spinrate.functions.dates import age_days_at_most, days_before
 from spinrate.operators.copies import repeated
 from spinrate.operators.counters import recent_buckets, trailing_sums
+from spinrate.operators.sizing import tasks_for
 from spinrate.schema import (
     BUCKET_KEY,
     DAILY_GRAIN,
@@ -84,12 +85,14 @@ def validate_listen_counts(facts: DataFrame, as_of: date, keep: Callable[[DataFr
     One aggregation per bucket tells whether all its rows are equal. If so,
     one row and a count stand for them; only rows of the other buckets are
     looked up again. Both results read the aggregated buckets, which ``keep``
-    may write and read back, so that they are worked out once.
+    may write and read back, so that they are worked out once. Nearly every
+    row is a bucket of its own, so rows are brought together before they are
+    aggregated, in as many tasks as their number needs.
     """
     constant = F.lit(True)
     for m in FACT_MEASURES:
         constant = constant & F.coalesce((F.min(m) == F.max(m)) & (F.count(m) == F.count(F.lit(1))), F.count(m) == 0)
-    buckets = facts.groupBy(*BUCKET_KEY).agg(
+    buckets = facts.repartition(tasks_for(facts.count()), *BUCKET_KEY).groupBy(*BUCKET_KEY).agg(
         F.count(F.lit(1)).alias("__n"), constant.alias("__constant"), *[F.min(m).alias(m) for m in FACT_MEASURES])
     buckets = keep(buckets)
 

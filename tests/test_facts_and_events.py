@@ -2,9 +2,10 @@
 
 from datetime import date, datetime, timedelta, timezone
 
-from builders import events, fact_row, facts, listener_row, listeners
+from builders import events, fact_row, facts, largest_task, listener_row, listeners
 from spinrate.operators import events as ev_ops
 from spinrate.operators import facts as fact_ops
+from spinrate.operators import sizing
 from spinrate.plans.maintenance import rollover_listeners
 
 AS_OF = date(2026, 11, 30)
@@ -29,6 +30,19 @@ def test_validate_rules_in_order(spark):
     assert sorted(r.user_id for r in clean.collect()) == [6, 7]
 
 
+def test_validation_has_tasks_for_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 50)
+    buckets = []
+
+    def keep(df):
+        buckets.append(df)
+        return df
+
+    fact_ops.validate_listen_counts(facts(spark, [fact_row(user, AS_OF, 1, 5) for user in range(500)]), AS_OF, keep)
+    assert buckets[0].count() == 500
+    assert largest_task(buckets[0]) < 150
+
+
 def test_merge_replaces_buckets_and_is_idempotent(spark):
     old = facts(spark, [fact_row(1, AS_OF, 1, 5), fact_row(1, AS_OF, 1, 5), fact_row(1, AS_OF, 2, 7),
                         fact_row(1, AS_OF, 1, 9, grain="W"), fact_row(1, AS_OF, 60, 1)])
