@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spinrate.functions.actions import is_counted_action, normalized_action
 from spinrate.functions.dates import utc_date, utc_hour_start
-from spinrate.functions.evidence import weighted_sum
+from spinrate.functions.evidence import _in_whole_numbers, weighted_sum
 
 
 def test_utc_day_and_hour_ignore_the_session_zone(spark):
@@ -45,3 +45,18 @@ def test_weighted_sums_are_exact(spark):
     assert slow == float(Decimal("0.3703701") + Decimal("1.4") + Decimal("0.001"))
     (none,) = df.select(weighted_sum([F.col("a"), F.lit(None).cast("long")], [1, 1]).alias("x")).first()
     assert none is None
+
+
+def test_usual_counters_are_summed_without_decimals(spark):
+    weights, constant = [Decimal("0.1"), Decimal("0.8"), Decimal(1)], Decimal("0.001")
+    terms = [F.col(c) for c in "abc"]
+    most = (2**53 - 1) // 1900
+    rows = [(0, 0, 0), (3, 7, 1), (-5, 2, 0), (most, most, most), (-most, 1, most), (most + 1, 1, 1), (1, -most - 1, 1), (2**62, 2**61, 3)]
+    df = spark.createDataFrame(rows, "a long, b long, c long")
+    small, total = _in_whole_numbers(terms, weights, constant)
+    got = df.select(*terms, small.alias("small"), F.when(small, total).alias("fast"), weighted_sum(terms, weights, constant).alias("sum")).collect()
+    for row in got:
+        exact = float(sum((n * w for n, w in zip(row[:3], weights)), constant))
+        assert row.small == all(abs(n) <= most for n in row[:3])
+        assert row.sum == exact and row.fast == (exact if row.small else None)
+    assert _in_whole_numbers(terms, [Decimal(repr(1 / 3))] * 3, constant) is None
