@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinrate.functions.dates import age_days_at_most, days_before
@@ -74,6 +76,23 @@ def merge_listen_counts(facts: DataFrame, new_rows: DataFrame) -> DataFrame:
     return untouched.unionByName(overlapping).unionByName(new_rows.select(*FACT_COLUMNS))
 
 
+def merge_by_day(facts: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The rows that :func:`merge_listen_counts` gives, with those of a grain and date together in few tasks.
+
+    Old and new rows are dealt by grain, date and listener, so one shuffle
+    serves both the merge and a store in folders by date. A large day gets as
+    many tasks as its rows need.
+    """
+    both = facts.select(*FACT_COLUMNS, F.lit(False).alias("__new")).unionByName(new_rows.select(*FACT_COLUMNS, F.lit(True).alias("__new")))
+    largest = both.groupBy("date_type", "startdate").count().agg(F.max("count")).first()[0]
+    part = F.pmod(F.xxhash64(*LISTENER_KEY), F.lit(tasks_for(largest))).alias("__part")
+    dealt = both.select("*", part).repartition("date_type", "startdate", "__part")
+    replaced = F.max("__new").over(Window.partitionBy("date_type", "startdate", "__part", *LISTENER_KEY))
+    # A key with a NULL equals no other.
+    unequal = reduce(or_, [F.col(k).isNull() for k in BUCKET_KEY])
+    return dealt.withColumn("__replaced", replaced).filter(F.col("__new") | ~F.col("__replaced") | unequal).select(*FACT_COLUMNS)
+
+
 def validate_listen_counts(facts: DataFrame, as_of: date, keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> tuple[DataFrame, DataFrame]:
     """Split facts into (clean, quarantined) row occurrences with a ``reason``.
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MATCHED = "__matched"
+KNOWN = "__known"
 
 
 def match_detail(detail: DataFrame, state: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,25 +55,34 @@ def update_matched(
     keys: Sequence[str],
     columns: Sequence[str] | None = None,
     where: Column | None = None,
+    inserted: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """``UPDATE target SET columns = changes.columns FROM changes`` on equal keys.
 
     Matched rows (that also satisfy ``where``, evaluated on the target row)
     take the change row's values, NULLs included; other rows and columns stay.
-    Nothing is inserted or deleted. ``changes`` must have unique keys.
+    Nothing is deleted, and nothing inserted unless ``inserted`` is given: then
+    a change whose key ``target`` lacks becomes a new row, with the values in
+    ``inserted`` for all columns that ``changes`` doesn't set. ``changes`` must
+    have unique keys.
     """
     if columns is None:
         columns = [c for c in changes.columns if c not in keys and c in target.columns]
     prefix = "__new_"
-    joined = target.join(with_match_flag(changes, keys, columns, prefix), list(keys), "left")
+    types = {f.name: f.dataType for f in target.schema.fields}
+    flagged = target if inserted is None else target.withColumn(KNOWN, F.lit(True))
+    joined = flagged.join(with_match_flag(changes, keys, columns, prefix), list(keys), "left" if inserted is None else "full")
     hit = F.col(MATCHED).isNotNull()
     if where is not None:
         hit = hit & F.coalesce(where, F.lit(False))
-    types = {f.name: f.dataType for f in target.schema.fields}
+    if inserted is not None:
+        hit = hit | F.col(KNOWN).isNull()
     out = []
     for c in target.columns:
         if c in columns:
             out.append(F.when(hit, F.col(prefix + c).cast(types[c])).otherwise(F.col(c)).alias(c))
+        elif inserted is not None and c not in keys:
+            out.append(F.when(F.col(KNOWN).isNull(), F.lit(inserted[c]).cast(types[c])).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
     return joined.select(*out)

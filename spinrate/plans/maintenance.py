@@ -48,6 +48,7 @@ from spinrate.schema import (
     SCORE,
     STATE_DATE,
     STATION_KEY,
+    TOTALS,
     counter,
     counters,
 )
@@ -60,6 +61,8 @@ STATION_SUMMED = counters(ROLLED_PERIODS, METRICS)
 STATION_ACTIVE = {
     counter(p, METRIC_AUDIENCE[m]): counter(p, m) for p in ROLLED_PERIODS for m in METRICS
 }
+# What a new state row has besides its counters.
+NEVER_SCORED = {SCORE: None} | dict.fromkeys(TOTALS, 0)
 
 
 @dataclass(frozen=True)
@@ -78,17 +81,20 @@ def listener_rollover_values(listen_counts: DataFrame, as_of: date) -> DataFrame
     return listener_fact_sums(listen_counts, as_of)
 
 
-def rollover_listeners(listener_state: DataFrame, listen_counts: DataFrame, as_of: date) -> DataFrame:
+def rollover_listeners(listener_state: DataFrame, listen_counts: DataFrame, as_of: date, seed: bool = False) -> DataFrame:
     """Roll stale listener rows that have a recent daily fact forward to ``as_of``.
 
     Rolled rows get the run date, zero day counters and trailing week and
     month sums; all other rows keep every value. Facts are aggregated before
     the join, so each listener row meets at most one aggregate row.
+
+    With ``seed`` the same join also adds the rows that
+    :func:`~spinrate.operators.audit.seed_missing_listener_state` finds missing.
     """
-    return roll_listeners_to(listener_state, listener_rollover_values(listen_counts, as_of), as_of)
+    return roll_listeners_to(listener_state, listener_rollover_values(listen_counts, as_of), as_of, seed)
 
 
-def roll_listeners_to(listener_state: DataFrame, sums: DataFrame, as_of: date) -> DataFrame:
+def roll_listeners_to(listener_state: DataFrame, sums: DataFrame, as_of: date, seed: bool = False) -> DataFrame:
     """The rollover of listener rows with sums that :func:`listener_rollover_values` has made already."""
     changes = sums.select(
         *LISTENER_KEY,
@@ -98,7 +104,7 @@ def roll_listeners_to(listener_state: DataFrame, sums: DataFrame, as_of: date) -
     )
     return update_matched(
         listener_state, changes, LISTENER_KEY,
-        [STATE_DATE] + LISTENER_DAY + LISTENER_ROLLED, where=is_stale(as_of),
+        [STATE_DATE] + LISTENER_DAY + LISTENER_ROLLED, where=is_stale(as_of), inserted=NEVER_SCORED if seed else None,
     )
 
 
@@ -111,8 +117,12 @@ def station_rollup_values(listener_state: DataFrame, *extra: Column) -> DataFram
     )
 
 
-def rollover_stations(station_state: DataFrame, listener_state: DataFrame, as_of: date) -> DataFrame:
-    """Roll stale station rows that have listener rows up from all those listener rows."""
+def rollover_stations(station_state: DataFrame, listener_state: DataFrame, as_of: date, seed: bool = False) -> DataFrame:
+    """Roll stale station rows that have listener rows up from all those listener rows.
+
+    With ``seed`` the same join also adds the rows that
+    :func:`~spinrate.operators.audit.seed_missing_station_state` finds missing.
+    """
     sums = station_rollup_values(listener_state)
     rolled = STATION_SUMMED + list(STATION_ACTIVE)
     changes = sums.select(
@@ -123,7 +133,7 @@ def rollover_stations(station_state: DataFrame, listener_state: DataFrame, as_of
     )
     return update_matched(
         station_state, changes, STATION_KEY,
-        [STATE_DATE] + STATION_DAY + rolled, where=is_stale(as_of),
+        [STATE_DATE] + STATION_DAY + rolled, where=is_stale(as_of), inserted=NEVER_SCORED if seed else None,
     )
 
 

@@ -17,10 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinrate.functions.dates import age_days_at_most
-from spinrate.operators.audit import seed_missing_listener_state, seed_missing_station_state
 from spinrate.operators.counters import listener_fact_sums
 from spinrate.operators.events import build_listen_counts
-from spinrate.operators.facts import daily_facts, merge_listen_counts
+from spinrate.operators.facts import daily_facts, merge_by_day
 from spinrate.operators.keyed import require_unique_all, update_matched
 from spinrate.operators.scoring import DEFAULT_WEIGHTS, EvidenceWeights
 from spinrate.plans.maintenance import (
@@ -70,7 +69,7 @@ def _facts_with_events(tables: TableSet, change: Change) -> tuple[DataFrame, Dat
     Only the days that have new facts are written.
     """
     new = change.keep("new_listen_counts", build_listen_counts(tables.read("listen_log")))
-    return new, change.keep(FACTS, merge_listen_counts(tables.read(FACTS), new), days_of(new))
+    return new, change.keep(FACTS, merge_by_day(tables.read(FACTS), new), days_of(new), gathered=True)
 
 
 def merge_events_by_day(tables: TableSet) -> None:
@@ -87,14 +86,12 @@ def run_from_events(tables: TableSet, as_of: date, weights: EvidenceWeights = DE
     check_keys(tables)
     change = tables.change()
     _, facts = _facts_with_events(tables, change)
-    known = tables.read(LISTENERS)
-    listeners = known.unionByName(seed_missing_listener_state(known, facts, as_of))
-    rolled = rollover_listeners(listeners, facts, as_of)
+    # Missing rows are added by the joins of the rollovers, which have their counters at hand.
+    rolled = rollover_listeners(tables.read(LISTENERS), facts, as_of, seed=True)
     # Scoring leaves keys and counters alone, so stations can be rolled up from the scored table.
     listeners = change.keep(LISTENERS, score_listeners(rolled, tables.read(TRACK_LISTENERS), weights))
-    known = tables.read(STATIONS)
-    stations = known.unionByName(seed_missing_station_state(known, listeners, as_of))
-    change.keep(STATIONS, score_stations(rollover_stations(stations, listeners, as_of), tables.read(TRACKS), weights))
+    stations = rollover_stations(tables.read(STATIONS), listeners, as_of, seed=True)
+    change.keep(STATIONS, score_stations(stations, tables.read(TRACKS), weights))
     change.publish(FACTS, LISTENERS, STATIONS)
 
 

@@ -86,29 +86,31 @@ class Change:
         self.version = SnapshotStore.new_run_id()
         self.places: dict[str, str | dict] = {}
 
-    def keep(self, name: str, df: DataFrame, where: Column | None = None) -> DataFrame:
+    def keep(self, name: str, df: DataFrame, where: Column | None = None, gathered: bool = False) -> DataFrame:
         """Write a table of this change and read it back. Nobody else sees it before ``publish``.
 
         ``where`` is a condition on the columns that name the table's folders.
         It promises that ``df`` differs from the current table only in rows
         that meet it. Folders of other rows are then neither read nor written.
+        ``gathered`` says that the rows of a folder are in few tasks already.
         """
         if name in FOLDERS:
-            self.places[name] = self._write_folders(name, df, where)
+            self.places[name] = self._write_folders(name, df, where, gathered)
         else:
             self.places[name] = f"{self.tables.root}/data/{name}-{self.version}"
             df.write.mode("errorifexists").parquet(self.places[name])
             return self.tables.spark.read.schema(df.schema).parquet(self.places[name])
         return self.tables.open(name, self.places[name])
 
-    def _write_folders(self, name: str, df: DataFrame, where: Column | None) -> dict:
+    def _write_folders(self, name: str, df: DataFrame, where: Column | None, gathered: bool) -> dict:
         current = self.tables.content(self.base)["tables"].get(name)
         kept = {}
         if current and where is not None:
             kept = self._folders_outside(current, FOLDERS[name], where)
             df = df.filter(where)
         root = f"{self.tables.root}/data/{name}/version={self.version}"
-        df.hint("rebalance", *FOLDERS[name]).write.mode("errorifexists").partitionBy(*FOLDERS[name]).parquet(root)
+        dealt = df if gathered else df.hint("rebalance", *FOLDERS[name])
+        dealt.write.mode("errorifexists").partitionBy(*FOLDERS[name]).parquet(root)
         written = [""]
         for _ in FOLDERS[name]:
             written = [f"{path}/{folder}" for path in written for folder in self.tables.fs.list_names(root + path) if "=" in folder]

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 import builders as b
 from builders import AS_OF
 from spinrate.jobs import load, state_tables
+from spinrate.operators.audit import seed_missing_listener_state, seed_missing_station_state
 from spinrate.operators.events import build_listen_counts
-from spinrate.operators.facts import merge_listen_counts
+from spinrate.operators.facts import merge_by_day, merge_listen_counts
 from spinrate.plans import catalogue, changelog, nightly, runner
 from spinrate.plans.changelog import StateLog
-from spinrate.plans.maintenance import daily_maintenance, rolled_and_scored_listeners, score_stations
+from spinrate.plans.maintenance import daily_maintenance, rolled_and_scored_listeners, rollover_listeners, rollover_stations, score_stations
 from spinrate.sources.snapshots import SnapshotStore
 from spinrate.sources.table_set import OutdatedChange, TableSet
 from spinrate.streaming.feeds import StreamPaths
@@ -269,3 +270,38 @@ def test_folders_without_rows_left_disappear(spark, table_set):
         assert left == 3 or tables.read("listen_counts").count() > 0
         change.publish("listen_counts")
         assert tables.read("listen_counts").count() == left
+
+
+def exchanges(df):
+    """How often the plan of ``df`` shuffles rows by key."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_missing_rows_are_seeded_by_the_join_of_the_rollover(spark, table_set):
+    tables = table_set(
+        listener_state=[b.listener_row(1, AS_OF - timedelta(days=1), total_likes=5, wilson_score=0.5), b.listener_row(2, AS_OF, current_month_plays=9), b.listener_row(3, None)],
+        station_track_state=[b.station_row(AS_OF - timedelta(days=1), total_likes=7)],
+        listen_counts=[b.fact_row(u, AS_OF, 1, u) for u in (1, 2, 3, 4)] + [b.fact_row(5, AS_OF, 1, 5, track=2), b.fact_row(6, AS_OF, 50, 6)])
+    known, facts = tables.read("listener_state"), tables.read("listen_counts")
+    listeners = rollover_listeners(known, facts, AS_OF, seed=True)
+    added = seed_missing_listener_state(known, facts, AS_OF)
+    assert added.count() == 2 and rows(listeners) == rows(rollover_listeners(known.unionByName(added), facts, AS_OF))
+    known = tables.read("station_track_state")
+    stations = rollover_stations(known, listeners, AS_OF, seed=True)
+    added = seed_missing_station_state(known, listeners, AS_OF)
+    assert added.count() == 1 and rows(stations) == rows(rollover_stations(known.unionByName(added), listeners, AS_OF))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # The listeners and the sums of their facts, each once.
+        assert exchanges(rollover_listeners(tables.read("listener_state"), facts, AS_OF, seed=True)) == 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_facts_are_merged_and_gathered_by_day_in_one_shuffle(spark):
+    old = b.facts(spark, [b.fact_row(u, AS_OF, age, 1) for u in (1, 2, 2, None) for age in (0, 1)] + [b.fact_row(1, AS_OF, 0, 7, grain="W")])
+    new = b.facts(spark, [b.fact_row(u, AS_OF, 0, 5) for u in (2, 3, None)])
+    merged = merge_by_day(old, new)
+    assert rows(merged) == rows(merge_listen_counts(old, new)) and merged.count() == 10
+    assert exchanges(merged) == 1
+    assert merge_by_day(old.limit(0), new.limit(0)).count() == 0
