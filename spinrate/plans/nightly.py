@@ -151,7 +151,8 @@ def repaired_listeners(listeners: DataFrame, facts: DataFrame, corrected: DataFr
     ``__new`` tells these rows from all others, which stay as they are.
     """
     keys = corrected.filter(age_days_at_most("startdate", as_of, LOOKBACK_DAYS - 1)).select(*LISTENER_KEY).distinct()
-    sums = listener_fact_sums(facts.join(keys, list(LISTENER_KEY), "left_semi"), as_of).withColumn("__new", F.lit(True))
+    # Summed before the join, as sums take less room in a shuffle than the facts.
+    sums = listener_fact_sums(facts, as_of).join(keys, list(LISTENER_KEY), "left_semi").withColumn("__new", F.lit(True))
     rolled = update_matched(listeners.withColumn("__new", F.lit(False)), sums, LISTENER_KEY, [*LISTENER_ROLLED, "__new"], F.col(STATE_DATE).isNotNull())
     new_day = F.col("__new") & (F.col(STATE_DATE) != F.lit(as_of))
     rolled = rolled.withColumns({c: F.when(new_day, F.lit(0).cast("long")).otherwise(F.col(c)) for c in LISTENER_DAY}

@@ -303,5 +303,5 @@ def test_facts_are_merged_and_gathered_by_day_in_one_shuffle(spark):
     new = b.facts(spark, [b.fact_row(u, AS_OF, 0, 5) for u in (2, 3, None)])
     merged = merge_by_day(old, new)
     assert rows(merged) == rows(merge_listen_counts(old, new)) and merged.count() == 10
-    assert exchanges(merged) == 1
+    assert exchanges(merge_by_day(old, new)) == 1
     assert merge_by_day(old.limit(0), new.limit(0)).count() == 0
