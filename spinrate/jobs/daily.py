@@ -192,19 +192,29 @@ def _write_and_read(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def apply_listener_changes(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
-    """The listener table with the refresh change set merged in by key, written and read back."""
-    t = state_tables(spark, tables_dir)
-    changes = maintenance.refresh_stale_listeners(t.listener_state, t.listen_counts, t.track_listener_totals,
-                                                  run_date(as_of))
-    return _write_and_read(spark, keyed.apply_changes(t.listener_state, changes, LISTENER_KEY),
+def apply_listener_changes(spark: SparkSession, tables_dir: str, as_of: date | None = None,
+                           refreshed: DataFrame | None = None) -> DataFrame:
+    """The listener table with the refresh change set merged in by key, written and read back.
+
+    ``refreshed`` is that change set, if :func:`refresh_stale_listeners` has made it already.
+    """
+    if refreshed is None:
+        refreshed = refresh_stale_listeners(spark, tables_dir, as_of)
+    return _write_and_read(spark, keyed.apply_changes(load(spark, tables_dir, "listener_state"), refreshed, LISTENER_KEY),
                            "apply_listener_changes")
 
 
-def apply_station_changes(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
-    """The station table with the refresh change set merged in by key, written and read back."""
+def apply_station_changes(spark: SparkSession, tables_dir: str, as_of: date | None = None,
+                          refreshed: DataFrame | None = None) -> DataFrame:
+    """The station table with the refresh change set merged in by key, written and read back.
+
+    ``refreshed`` is the change set of the listeners, if :func:`refresh_stale_listeners` has made it already.
+    """
     t = state_tables(spark, tables_dir)
-    changes = maintenance.refresh_stale(t, run_date(as_of))[1]
+    if refreshed is None:
+        changes = maintenance.refresh_stale(t, run_date(as_of))[1]
+    else:
+        changes = maintenance.refresh_stale_stations(t.station_track_state, refreshed, t.track_totals, run_date(as_of))
     return _write_and_read(spark, keyed.apply_changes(t.station_track_state, changes, STATION_KEY),
                            "apply_station_changes")
 

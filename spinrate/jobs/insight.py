@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from spinrate.jobs import job_dir, load, named_tables, run_date, state_tables
-from spinrate.jobs.daily import apply_listener_changes, apply_station_changes, daily_run
+from spinrate.jobs.daily import apply_listener_changes, apply_station_changes, daily_run, refresh_stale_listeners
 from spinrate.operators import sessions, similarity, versions
 from spinrate.plans import history
 from spinrate.schema import LISTENER_KEY, STATION_KEY
@@ -64,10 +64,12 @@ def compare_state_versions(spark: SparkSession, tables_dir: str, as_of: date | N
     """
     as_of, named = run_date(as_of), named_tables(spark, root)
     run = daily_run(spark, tables_dir, as_of)
+    # Both tables of the refresh need its listener rows.
+    refreshed = _kept(spark, refresh_stale_listeners(spark, tables_dir, as_of), "refreshed_listeners")
     found = None
     for table, keys, old, new in (
-        ("listeners", LISTENER_KEY, apply_listener_changes(spark, tables_dir, as_of), run.listeners),
-        ("stations", STATION_KEY, apply_station_changes(spark, tables_dir, as_of), run.stations),
+        ("listeners", LISTENER_KEY, apply_listener_changes(spark, tables_dir, as_of, refreshed), run.listeners),
+        ("stations", STATION_KEY, apply_station_changes(spark, tables_dir, as_of, refreshed), run.stations),
     ):
         matched = _kept(spark, versions.matched_versions(old, new, keys), f"matched_{table}")
         named.replace(f"{table}_in_one_version", versions.keys_in_one_version(matched))

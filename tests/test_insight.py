@@ -7,11 +7,11 @@ import pytest
 import builders as b
 from builders import AS_OF
 from oracle import check_against_sql
-from spinrate.jobs import insight, reference_sql, upkeep
+from spinrate.jobs import daily, insight, reference_sql, upkeep
 from spinrate.operators import similarity, sizing, versions
 from spinrate.operators.periods import build_period_counts
 from spinrate.operators.sessions import listening_sessions
-from spinrate.plans import history
+from spinrate.plans import history, maintenance
 from spinrate.schema import STATION_KEY
 from spinrate.sources.snapshots import SnapshotStore
 
@@ -116,3 +116,14 @@ def test_versions_are_compared_by_column(spark):
     assert counts == {c: ("x", 2, int(c in ("current_day_plays", "state_date"))) for c in columns}
     assert sorted(tuple(row)[2:] for row in versions.keys_in_one_version(matched).collect()) == [(3, "old"), (4, "new")]
     assert sorted(tuple(row)[2:] for row in versions.differing_values(matched).collect()) == [(1, "current_day_plays", "0", None), (2, "state_date", None, "2026-11-30")]
+
+
+def test_versions_sum_the_facts_once_for_each_version(spark, tiny_dir, scratch, monkeypatch):
+    made = []
+    sums = maintenance.listener_rollover_values
+    monkeypatch.setattr(maintenance, "listener_rollover_values", lambda *args: made.append(args) or sums(*args))
+    found = insight.compare_state_versions(spark, tiny_dir, AS_OF, scratch).collect()
+    assert len(made) == 2 and {row.table_name for row in found} == {"listeners", "stations"}
+    old = daily.apply_station_changes(spark, tiny_dir, AS_OF), daily.daily_maintenance_stations(spark, tiny_dir, AS_OF)
+    expected = versions.difference_counts(versions.matched_versions(*old, STATION_KEY), [c for c in old[0].columns if c not in STATION_KEY], "stations")
+    assert sorted(row for row in found if row.table_name == "stations") == sorted(expected.collect())
